@@ -94,3 +94,29 @@ def assign_batches(ordered: DataFrame, size: int, position: str = "position") ->
     if size < 1:
         raise ValueError("batch size >= 1")
     return ordered.withColumn("batch", F.floor((F.col(position) - 1) / F.lit(size)).cast("bigint"))
+
+
+def with_running_total(df: DataFrame, order: Sequence[Column], value: str, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """``name`` = sum of ``value`` over all rows strictly before each row in ``order``.
+
+    Two levels, like ``with_position``: per-partition totals of a range
+    partitioning reach the driver (one number per partition), and each row adds
+    its partition's offset to a running sum within its partition.
+    """
+    ranged = (df.repartitionByRange(_partitions(df, partitions), *order)
+              .withColumn("_part", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    totals = sorted((r["_part"], r["t"] or 0) for r in
+                    ranged.groupBy("_part").agg(F.sum(value).alias("t")).collect())
+    pairs: list = []
+    running = 0
+    for part, t in totals:
+        pairs += [F.lit(part), F.lit(running)]
+        running += t
+    if not pairs:
+        return ranged.withColumn(name, F.lit(None).cast("bigint")).drop("_part")
+    offset = F.element_at(F.create_map(*pairs), F.col("_part"))
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(value).over(before), F.lit(0))
+    return ranged.withColumn(name, (offset + local).cast("bigint")).drop("_part")
