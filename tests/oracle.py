@@ -28,7 +28,7 @@ def _norm(v, digits: int):
             return "NaN"
         if math.isinf(v):
             return v
-        return round(v, digits) + 0.0
+        return float("%.*g" % (digits + 1, v)) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "asDict"):
