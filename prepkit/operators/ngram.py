@@ -69,7 +69,7 @@ def length_penalty(length: Column, alpha: float) -> Column:
 
 
 def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: float = 0.6, max_len: int = 24,
-                linked: DataFrame | None = None, checkpoint_every: int = 4) -> DataFrame:
+                linked: DataFrame | None = None, checkpoint_every: int = 8) -> DataFrame:
     """Best continuation of every prompt: prompt_id, completion, score (log-probability / length penalty).
 
     ``prompts`` has prompt_id and prompt (cleaned text).  Decoding starts after
@@ -79,7 +79,8 @@ def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: flo
     model = pruned(table, width)
     if linked is not None:
         model = model.unionByName(pruned(linked, width))
-    model = model.select(F.col("context").alias("_ctx"), "token", F.col("logp").alias("_lp"))
+    model = cut_lineage(model.select(F.col("context").alias("_ctx"), "token", F.col("logp").alias("_lp")))
+    prompts = cut_lineage(prompts.select("prompt_id", "prompt"))
     contexts = model.select(F.col("_ctx").alias("context")).distinct()
     start = prompts.select("prompt_id", F.concat(F.lit(LINK), F.try_element_at(words(F.col("prompt")), F.lit(-1))).alias("lc"))
     start = start.join(contexts.withColumnRenamed("context", "lc").withColumn("_seen", F.lit(True)), "lc", "left")
@@ -92,14 +93,14 @@ def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: flo
             "prompt_id", F.col("token").alias("last"), F.concat("seq", F.array("token")).alias("seq"),
             (F.col("logp") + F.col("_lp")).alias("logp"))
         top = children.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= width).drop("_r")
-        top = cut_lineage(top) if step % checkpoint_every == 0 else top.persist()
+        top = cut_lineage(top)
         done = top.filter(F.col("last") == END)
         finished = done if finished is None else finished.unionByName(done)
         alive = top.filter(F.col("last") != END)
         if step % checkpoint_every == 0:
             finished = cut_lineage(finished)
-            if alive.isEmpty():
-                break
+        if alive.isEmpty():
+            break
     if finished is None:
         finished = alive.limit(0)
     cands = finished.withColumn("seq", F.slice("seq", 1, F.size("seq") - 1)).unionByName(alive)

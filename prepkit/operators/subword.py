@@ -3,7 +3,8 @@
 The corpus is reduced to a table of distinct marked words with their counts.
 Each round counts adjacent symbol pairs over that table with one grouped
 aggregate, takes several of the most frequent pairs whose occurrences cannot
-overlap, and rewrites every word with Spark's higher-order array functions.
+overlap, and rewrites every word in one left-to-right pass (a small helper run
+in Arrow batches, constant work per symbol).
 Only the chosen pairs reach the driver.  The word table's lineage is cut after
 every round.
 
@@ -24,14 +25,33 @@ MARK = "_"
 PAD, EOS = "<pad>", "<EOS>"
 RESERVED = (PAD, EOS)
 
-# Rewrites the symbols of a word with each (x, y) merge in order, left to right.
-MERGE_EXPR = """
-aggregate(merges, symbols, (syms, m) ->
-  aggregate(syms, cast(array() as array<string>), (acc, s) ->
-    IF(size(acc) > 0 AND element_at(acc, -1) = m.x AND s = m.y,
-       concat(slice(acc, 1, size(acc) - 1), array(concat(m.x, m.y))),
-       concat(acc, array(s)))))
-"""
+
+
+def merge_symbols(symbols, merges: set) -> list[str]:
+    """One left-to-right pass joining every adjacent (previous, next) pair that is in ``merges``.
+
+    Pairs chosen in one round never chain, so a single pass applies all of them.
+    """
+    out: list[str] = []
+    for s in symbols:
+        if out and (out[-1], s) in merges:
+            out[-1] = out[-1] + s
+        else:
+            out.append(s)
+    return out
+
+
+def rewrite_words(table: DataFrame, merges: list[tuple[str, str]]) -> DataFrame:
+    """Apply a round's merges to every word of the (symbols, n) table, in Arrow batches."""
+    bc = table.sparkSession.sparkContext.broadcast(set(merges))
+
+    def run(batches):
+        chosen = bc.value
+        for pdf in batches:
+            yield pd.DataFrame({"symbols": [merge_symbols(list(s), chosen) for s in pdf["symbols"]],
+                                "n": pdf["n"]})
+
+    return table.mapInPandas(run, "symbols array<string>, n bigint")
 
 
 def marked_words(texts: DataFrame, column: str) -> DataFrame:
@@ -64,7 +84,7 @@ def _choose(candidates: list, limit: int) -> list[tuple[str, str]]:
 def fit_vocabulary(words: DataFrame, target: int = 8192, max_rounds: int = 200) -> list[str]:
     """Tokens in id order: the reserved two, the characters, then merged symbols in merge order."""
     spark: SparkSession = words.sparkSession
-    table = cut_lineage(words.select(F.split("word", "").alias("symbols"), "n"))
+    table = cut_lineage(words.select(F.split("word", "").alias("symbols"), F.col("n").cast("bigint")))
     chars = sorted(r["c"] for r in table.select(F.explode("symbols").alias("c")).distinct().collect())
     vocab = list(RESERVED) + chars
     seen = set(vocab)
@@ -72,7 +92,7 @@ def fit_vocabulary(words: DataFrame, target: int = 8192, max_rounds: int = 200)
         room = target - len(vocab)
         if room <= 0:
             break
-        limit = min(room, max(32, len(vocab) // 4))
+        limit = min(room, max(32, len(vocab) // 2))
         pairs = (table.select(F.explode(F.arrays_zip(F.slice("symbols", 1, F.size("symbols") - 1).alias("x"),
                                                      F.slice("symbols", 2, F.size("symbols")).alias("y"))).alias("p"),
                               "n")
@@ -88,8 +108,7 @@ def fit_vocabulary(words: DataFrame, target: int = 8192, max_rounds: int = 200)
                 seen.add(x + y)
                 vocab.append(x + y)
                 added += 1
-        lits = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in merges])
-        table = cut_lineage(table.withColumn("merges", lits).select(F.expr(MERGE_EXPR).alias("symbols"), "n"))
+        table = cut_lineage(rewrite_words(table, merges))
         if added == 0 and len(merges) == 0:
             break
     return vocab

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,11 @@ def _rmse_by_split(scored: DataFrame) -> dict[str, tuple[int, float]]:
 
 def simple_fare_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Least-squares fare on coordinates and passengers; train and held-out RMSE; the model is exported."""
-    rows = fare_rows(spark, data_dir)
+    rows = fare_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_least_squares(rows.filter(F.col("split") == "train"), LinearDesign(RAW_FEATURES), LABEL)
     model.save(spark, output or job_dir(spark, "simple_fare_model"))
     got = _rmse_by_split(model.transform(rows))
+    rows.unpersist()
     (nt, rt), (nv, rv) = got.get("train", (0, None)), got.get("valid", (0, None))
     return spark.createDataFrame([(nt, nv, rt, rv)], "n_train bigint, n_valid bigint, rmse_train double, "
                                                      "rmse_valid double")
@@ -47,7 +49,7 @@ def simple_fare_model(spark: SparkSession, data_dir: str, output: str | None = N
 
 def fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE of the train-mean baseline and the raw- and engineered-feature linear fits."""
-    rows = fare_rows(spark, data_dir)
+    rows = fare_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train, valid = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "valid")
     mean = mean_baseline(train, LABEL)
     scored = [valid.select(F.lit("mean").alias("model"), LABEL, F.lit(mean).cast("double").alias("prediction"))]
@@ -56,7 +58,10 @@ def fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         scored.append(model.transform(valid).select(F.lit(name).alias("model"), LABEL, "prediction"))
     both = functools.reduce(DataFrame.unionByName, scored)
     e = F.col("prediction") - F.col(LABEL)
-    return both.groupBy("model").agg(F.count(F.lit(1)).alias("n_valid"), F.sqrt(F.avg(e * e)).alias("rmse"))
+    result = both.groupBy("model").agg(F.count(F.lit(1)).alias("n_valid"), F.sqrt(F.avg(e * e)).alias("rmse"))
+    out = spark.createDataFrame(result.collect(), "model string, n_valid bigint, rmse double")
+    rows.unpersist()
+    return out
 
 
 def _shards(spark: SparkSession, shards: int | None) -> int:
@@ -75,7 +80,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, budget: int = 500, ba
     """
     model_dir = model_dir or job_dir(spark, "linear_fare_model")
     s = _shards(spark, shards)
-    rows = fare_rows(spark, data_dir)
+    rows = fare_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train, valid = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "valid")
     ckpt = training.Checkpoints(spark, model_dir)
     state = ckpt.latest()
@@ -108,4 +113,5 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, budget: int = 500, ba
         ckpt.save(state["step"], vector, state)
     export_linear(spark, f"{model_dir}/export/step-{state['step']:012d}", vector, scaler,
                   valid.select(*RAW_FEATURES).schema.json())
+    rows.unpersist()
     return spark.createDataFrame([tuple(e) for e in state["evals"]], "round int, step bigint, n bigint, rmse double")

@@ -5,14 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.operators import ngram
 from prepkit.operators import subword as sw
 from prepkit.plans.verse import line_pair_dataset, line_pair_rows, normalize_prompts
-from prepkit.session import job_dir, table
+from prepkit.session import cut_lineage, job_dir, table
 
 
 def train_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def fit_next_line_model(spark: SparkSession, data_dir: str, output: str | None =
 def complete_lines(spark: SparkSession, data_dir: str, width: int = 4, alpha: float = 0.6,
                    max_len: int = 24) -> DataFrame:
     """The most likely next line of every prompt by beam search over the next-line model."""
-    pairs = train_pairs(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = cut_lineage(train_pairs(spark, data_dir))
     prompts = normalize_prompts(spark, data_dir)
     out = ngram.beam_search(prompts, ngram.bigram_table(pairs), width, alpha, max_len,
                             linked=ngram.linked_table(pairs))
@@ -62,7 +61,7 @@ def fit_subword_vocabulary(spark: SparkSession, data_dir: str, target: int = 819
 
 def encode_pairs(spark: SparkSession, data_dir: str, target: int = 8192) -> DataFrame:
     """Every line pair as subword id sequences with the end id, under the train-pair vocabulary."""
-    pairs = line_pair_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = cut_lineage(line_pair_rows(spark, data_dir))
     tokens = _vocabulary(spark, pairs.filter(F.col("split") == "train"), target)
     out = sw.encode_texts(pairs, ["book_id", "line_no"], ["inputs", "targets"], tokens)
     return out.select("book_id", "line_no", "inputs_ids", "targets_ids")
@@ -71,7 +70,7 @@ def encode_pairs(spark: SparkSession, data_dir: str, target: int = 8192) -> Data
 def subword_dataset(spark: SparkSession, data_dir: str, target: int = 8192, output: str | None = None) -> DataFrame:
     """Pairs, a vocabulary fitted on train pairs only, and encoded examples written by split and shard."""
     base = output or job_dir(spark, "subword_dataset")
-    pairs = line_pair_dataset(spark, data_dir, output=f"{base}/pairs").persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = cut_lineage(line_pair_dataset(spark, data_dir, output=f"{base}/pairs"))
     tokens = _vocabulary(spark, pairs.filter(F.col("split") == "train"), target)
     sw.vocabulary_frame(spark, tokens).coalesce(1).write.parquet(f"{base}/vocabulary")
     encoded = sw.encode_texts(pairs, ["book_id", "line_no"], ["inputs", "targets"], tokens)
@@ -132,7 +131,8 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, trials: int = 8, se
     pairs = line_pair_rows(spark, data_dir)
     seq = ngram.pair_sequence(F.col("inputs"), F.col("targets"))
     grams = pairs.select("split", F.explode(ngram.adjacent(seq)).alias("g")).select(
-        "split", "g.context", "g.token").persist(StorageLevel.MEMORY_AND_DISK)
+        "split", "g.context", "g.token")
+    grams = cut_lineage(grams)
     train, held = grams.filter(F.col("split") == "train"), grams.filter(F.col("split") == "eval")
     rows = []
     for t in draw_trials(trials, seed):
