@@ -69,7 +69,7 @@ def _shards(spark: SparkSession, shards: int | None) -> int:
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, budget: int = 500, batch_size: int = 512,
-                       batches_per_round: int = 50, learning_rate: float = 0.02, seed: int = 1,
+                       batches_per_round: int = 100, learning_rate: float = 0.02, seed: int = 1,
                        shards: int | None = None, model_dir: str | None = None) -> DataFrame:
     """Linear fare model trained in rounds of mini-batches up to a step budget.
 
