@@ -1,9 +1,9 @@
 """Verse corpus cleaning: boilerplate removal, numbered lines, verse filter, normalisation, pairs.
 
 Order is data: every line carries (book_id, line_no) from a ``posexplode`` of
-its book.  Adjacent lines are paired by an equi-join on (book_id, line_no)
-against (book_id, line_no - 1), which hash-partitions on both keys, so even a
-book holding a large share of all lines is spread over many tasks.
+its book.  Adjacent lines are paired by one aggregate keyed on (book_id,
+line_no), which hash-partitions on both keys, so even a book holding a large
+share of all lines is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -77,11 +77,23 @@ def cleaned_lines(lines: DataFrame) -> DataFrame:
 
 
 def adjacent_pairs(cleaned: DataFrame) -> DataFrame:
-    """(previous, current) stripped texts of consecutive non-empty lines of the same book."""
+    """(previous, current) stripped texts of consecutive non-empty lines of the same book.
+
+    Each non-empty line is emitted twice, as the target at its own line_no and
+    as the input at line_no + 1; one aggregate on (book_id, line_no) then
+    meets both halves of every pair.  The cleaning runs once, the shuffle is
+    hash-partitioned on both keys, and a missing half (an empty line) leaves
+    no pair.
+    """
     present = cleaned.select("book_id", "line_no", F.trim(F.col("cleaned")).alias("text")).filter(F.col("text") != "")
-    prev = present.select(F.col("book_id"), (F.col("line_no") + 1).alias("line_no"), F.col("text").alias("inputs"))
-    cur = present.select("book_id", "line_no", F.col("text").alias("targets"))
-    return prev.join(cur, ["book_id", "line_no"]).select(
+    roles = present.select("book_id", F.explode(F.array(
+        F.struct(F.col("line_no").alias("line_no"), F.lit(False).alias("is_input"), F.col("text").alias("text")),
+        F.struct((F.col("line_no") + 1).alias("line_no"), F.lit(True).alias("is_input"), F.col("text").alias("text")),
+    )).alias("r")).select("book_id", "r.line_no", "r.is_input", "r.text")
+    met = roles.groupBy("book_id", "line_no").agg(
+        F.max(F.when(F.col("is_input"), F.col("text"))).alias("inputs"),
+        F.max(F.when(~F.col("is_input"), F.col("text"))).alias("targets"))
+    return met.filter(F.col("inputs").isNotNull() & F.col("targets").isNotNull()).select(
         "book_id", F.col("line_no").cast("int"), "inputs", "targets")
 
 
