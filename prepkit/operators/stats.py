@@ -2,8 +2,10 @@
 
 Moments come from one partially aggregated pass.  Exact quartiles are order
 statistics, found by a distributed sort of (column, value) pairs with global
-positions (see ``ordering.with_position``); only the handful of values next to
-each quartile's position reach the driver.  No group holds a whole column in
+positions (see ``ordering.with_position``); a per-row hash breaks ties so a
+value repeated on a large share of rows still spreads over several range
+partitions.  Only the handful of values next to each quartile's position
+reach the driver.  No group holds a whole column in
 memory.  The approximate profile uses ``percentile_approx`` sketches instead,
 a single pass with a stated rank error.
 """
@@ -54,9 +56,10 @@ def _needed_ranks(n: int) -> list[int]:
 
 def exact_quartiles(df: DataFrame, columns: Sequence[str], counts: dict[str, int]) -> dict[str, list]:
     """Linearly interpolated quartiles at position q(n - 1) of each column's sorted values."""
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), _clean(c).alias("value")) for c in columns
-    ])).alias("cv")).select("cv.column", "cv.value").filter(F.col("value").isNotNull())
+    ])).alias("cv"), tie.alias("tie")).select("cv.column", "cv.value", "tie").filter(F.col("value").isNotNull())
     ordered = sorted(columns)
     offsets, total = [], 0
     wanted = []
@@ -67,7 +70,7 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str], counts: dict[str, int
         total += n
     if total == 0:
         return {c: [None, None, None] for c in columns}
-    positioned = with_position(stacked, [F.col("column"), F.col("value")], "position")
+    positioned = with_position(stacked, [F.col("column"), F.col("value"), F.col("tie")], "position")
     rank = F.col("position") - 1 - F.element_at(F.create_map(*offsets), F.col("column"))
     picked = (positioned.withColumn("rank", rank)
               .filter(F.array_contains(F.element_at(F.create_map(*wanted), F.col("column")), F.col("rank")))

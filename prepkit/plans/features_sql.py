@@ -71,3 +71,24 @@ FROM s d CROSS JOIN r LEFT JOIN v ON v.value = d.dayofweek
 EVAL_FEATURES_SQL = f"SELECT * FROM ({TRIP_FEATURES_SQL}) f WHERE split = 'eval'"
 
 EVAL_FEATURE_ROWS_SQL = f"SELECT * EXCLUDE (split) FROM ({TRIP_FEATURES_SQL}) f WHERE split = 'train'"
+
+_EVAL_PROJECTED = f"""
+SELECT fare_amount + tolls_amount AS fare_amount, CAST(hour(pickup_datetime) AS DOUBLE) AS hourofday,
+       pickup_longitude AS pickuplon, pickup_latitude AS pickuplat, dropoff_longitude AS dropofflon,
+       dropoff_latitude AS dropofflat, CAST(passenger_count AS DOUBLE) AS passengers
+FROM taxi_trips
+WHERE trip_distance > 0 AND NOT isnan(trip_distance) AND fare_amount > 0 AND NOT isnan(fare_amount)
+  AND {_PICKUP_HASH} % 4 = 2
+"""
+
+
+def _profile(c: str) -> str:
+    x = f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+    return (f"SELECT '{c}' AS column, count({x}) AS count, avg({x}) AS mean, stddev_samp({x}) AS stddev, "
+            f"min({x}) AS min, quantile_cont({x}, 0.25) AS p25, quantile_cont({x}, 0.5) AS p50, "
+            f"quantile_cont({x}, 0.75) AS p75, max({x}) AS max FROM ({_EVAL_PROJECTED}) e")
+
+
+EVAL_SPLIT_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile(c) for c in ("fare_amount", "hourofday", "pickuplon", "pickuplat", "dropofflon", "dropofflat",
+                          "passengers"))

@@ -16,6 +16,7 @@ CASES = [
     (q.write_examples, sql.TRIP_FEATURES_SQL),
     (q.read_examples, sql.EVAL_FEATURE_ROWS_SQL),
     (q.reload_transform, sql.EVAL_FEATURES_SQL),
+    (q.describe_trip_split, sql.EVAL_SPLIT_PROFILE_SQL),
 ]
 
 
