@@ -27,7 +27,7 @@ def ngrams(toks: str, n: int) -> str:
 
 
 def clipped_matches(cand: str, ref: str) -> str:
-    """SQL expression: sum over distinct candidate grams of min(count in candidate, count in reference)."""
+    """SQL expression: sum over distinct candidate grams of min(count in candidate, count in target)."""
     return (f"aggregate(array_distinct({cand}), 0, (acc, g) -> acc + "
             f"least(size(filter({cand}, x -> x = g)), size(filter({ref}, x -> x = g))))")
 

@@ -1,7 +1,7 @@
 """Feature encodings: buckets, hashed crosses, identity ids, vocabularies and scaling.
 
 Encodings are column expressions (whole-stage codegen).  Fitted statistics are
-one aggregate over the training rows; only the fitted numbers reach the driver
+one aggregate over the training rows; only the fitted numbers reach Spark's driver
 and are replayed as literals, so applying them is a projection.
 """
 
@@ -98,10 +98,6 @@ def vocabulary_counts(train: DataFrame, column: str) -> DataFrame:
     return ranked.select("value", "n", (F.col("id") - 1).cast("bigint").alias("id"))
 
 
-# Vocabularies up to this size are applied as a literal map; larger ones by a join.
-LITERAL_VOCABULARY_LIMIT = 10_000
-
-
 def vocabulary_id(x: Column, vocabulary: dict[str, int]) -> Column:
     """Id of x in a fitted vocabulary, -1 when unseen or NULL."""
     if not vocabulary:
@@ -110,11 +106,3 @@ def vocabulary_id(x: Column, vocabulary: dict[str, int]) -> Column:
     for value, i in sorted(vocabulary.items(), key=lambda kv: kv[1]):
         pairs += [F.lit(value), F.lit(int(i))]
     return F.coalesce(F.element_at(F.create_map(*pairs), x), F.lit(-1)).cast("bigint")
-
-
-def embedding_vectors(ids: DataFrame, table: DataFrame, id_col: str, width: int) -> DataFrame:
-    """Attach the dense vector of each id from an (id, vector) table; zeros when absent."""
-    zeros = F.array(*[F.lit(0.0) for _ in range(width)])
-    joined = ids.join(table.withColumnRenamed("id", "_emb_id"),
-                      F.col(id_col) == F.col("_emb_id"), "left")
-    return joined.withColumn("vector", F.coalesce(F.col("vector"), zeros)).drop("_emb_id")

@@ -3,7 +3,7 @@
 Two aggregates over the training rows: the feature means, then the Gram
 matrix of centred features and their products with the centred label.  Each
 is a partial + final hash aggregate whose result has p(p + 1) / 2 numbers for p
-design columns, so the driver only ever solves a small p x p system (minimum
+design columns, so Spark's driver only ever solves a small p x p system (minimum
 norm, so collinear one-hot blocks are fine).  Scoring is one column
 expression, kept inside whole-stage code generation.
 """

@@ -2,7 +2,7 @@
 
 A global position (1..n over the whole table) is computed in two levels:
 rows are range-partitioned on the sort key and sorted within each partition,
-only the per-partition row counts (one number per partition) reach the
+only the per-partition row counts (one number per partition) reach Spark's
 driver, and each row's position is its partition's offset plus its rank
 inside the partition.  No window runs over an unpartitioned table.
 """
@@ -101,7 +101,7 @@ def with_running_total(df: DataFrame, order: Sequence[Column], value: str, name:
     """``name`` = sum of ``value`` over all rows strictly before each row in ``order``.
 
     Two levels, like ``with_position``: per-partition totals of a range
-    partitioning reach the driver (one number per partition), and each row adds
+    partitioning reach Spark's driver (one number per partition), and each row adds
     its partition's offset to a running sum within its partition.
     """
     ranged = (df.repartitionByRange(_partitions(df, partitions), *order)

@@ -5,7 +5,7 @@ statistics, found by a distributed sort of (column, value) pairs with global
 positions (see ``ordering.with_position``); a per-row hash breaks ties so a
 value repeated on a large share of rows still spreads over several range
 partitions.  Only the handful of values next to each quartile's position
-reach the driver.  No group holds a whole column in
+reach Spark's driver.  No group holds a whole column in
 memory.  The approximate profile uses ``percentile_approx`` sketches instead,
 a single pass with a stated rank error.
 """

@@ -5,7 +5,7 @@ Each round counts adjacent symbol pairs over that table with one grouped
 aggregate, takes several of the most frequent pairs whose occurrences cannot
 overlap, and rewrites every word in one left-to-right pass (a small helper run
 in Arrow batches, constant work per symbol).
-Only the chosen pairs reach the driver.  The word table's lineage is cut after
+Only the chosen pairs reach Spark's driver.  The word table's lineage is cut after
 every round.
 
 Encoding splits texts into marked words, encodes each distinct word once with

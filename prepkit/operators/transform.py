@@ -35,10 +35,6 @@ RAW_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
 ])
 
-OUTPUT_COLUMNS = ("fare_amount", "dayofweek", "hourofday", "pickuplon", "pickuplat", "dropofflon",
-                  "dropofflat", "passengers", "key", "latdiff", "londiff", "euclidean")
-
-
 def with_differences(df: DataFrame) -> DataFrame:
     """Add raw latdiff = pickuplat - dropofflat and londiff = pickuplon - dropofflon."""
     return (df.withColumn("latdiff", F.col("pickuplat") - F.col("dropofflat"))

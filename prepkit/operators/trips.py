@@ -21,9 +21,6 @@ LON_RANGE = (-78.0, -70.0)
 LAT_RANGE = (37.0, 45.0)
 MIN_FARE = 2.5
 
-SPLIT_NAMES = {0: "train", 1: "train", 2: "valid", 3: "test"}
-
-
 def strict_condition() -> Column:
     """Strict trip bounds on raw columns; NULL or NaN fails."""
     return (

@@ -1,4 +1,4 @@
-"""Reference SQL of the score-vector jobs, in DuckDB's dialect."""
+"""Expected-result SQL of the score-vector jobs, in DuckDB's dialect."""
 
 _DIV = ("CASE WHEN z[2] = 0 THEN CASE WHEN z[1] > 0 THEN 'inf'::DOUBLE WHEN z[1] < 0 THEN '-inf'::DOUBLE "
         "ELSE 'nan'::DOUBLE END ELSE z[1] / z[2]::DOUBLE END")

@@ -1,4 +1,4 @@
-"""Reference SQL of the source-text jobs, in DuckDB's dialect."""
+"""Expected-result SQL of the source-text jobs, in DuckDB's dialect."""
 
 # Lines of every file: split at LF, one trailing CR removed, no empty piece after a final newline.
 FILE_LINES_SQL = """

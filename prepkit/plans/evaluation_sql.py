@@ -1,4 +1,4 @@
-"""Reference SQL of the evaluation jobs, in DuckDB's dialect."""
+"""Expected-result SQL of the evaluation jobs, in DuckDB's dialect."""
 
 SEQUENCE_ACCURACY_SQL = """
 WITH r AS (

@@ -1,4 +1,4 @@
-"""Reference SQL of the fitted trip features, in DuckDB's dialect."""
+"""Expected-result SQL of the fitted trip features, in DuckDB's dialect."""
 
 from prepkit.plans.trips_sql import _DAY, _PICKUP_HASH
 

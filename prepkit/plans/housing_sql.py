@@ -1,4 +1,4 @@
-"""Reference SQL of the housing jobs, in DuckDB's dialect."""
+"""Expected-result SQL of the housing jobs, in DuckDB's dialect."""
 
 _COLUMNS = ["longitude", "latitude", "housing_median_age", "total_rooms", "total_bedrooms",
             "population", "households", "median_income", "median_house_value"]

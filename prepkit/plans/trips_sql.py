@@ -1,4 +1,4 @@
-"""Reference SQL of the trip jobs, in DuckDB's dialect, over tables registered under their names.
+"""Expected-result SQL of the trip jobs, in DuckDB's dialect, over tables registered under their names.
 
 Each constant states what a trip query returns; the tests compare the Spark
 plans with them.  Weekdays are shifted because DuckDB counts Sunday as 0, NaN

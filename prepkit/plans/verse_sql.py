@@ -1,4 +1,4 @@
-"""Reference SQL of the verse corpus jobs, in DuckDB's dialect (RE2 regular expressions)."""
+"""Expected-result SQL of the verse corpus jobs, in DuckDB's dialect (RE2 regular expressions)."""
 
 _START = "(?:^|\\n)\\Q=== START OF VERSE TEXT ===\\E\\r?(?:\\n|$)"
 _END = "(?:^|\\n)\\Q=== END OF VERSE TEXT ===\\E\\r?(?:\\n|$)"

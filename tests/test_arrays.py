@@ -1,4 +1,4 @@
-"""Array math: known answers, IEEE edge cases, and agreement with reference SQL."""
+"""Array math: known answers, IEEE edge cases, and agreement with expected-result SQL."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def test_softmax_edge_cases(spark):
     assert got[5] == [0.0, 1.0]
 
 
-def test_root_gram_fixture(spark):
+def test_root_gram_known_answer(spark):
     rows = [(0, 1, [5.0, 3.0, 7.1], [2, 0, 5]), (0, 2, [2.3, 4.1, 4.8], [2, 8, 7])]
     df = spark.createDataFrame(rows, "group_id long, row_id long, logits array<double>, divisors array<int>")
     quot = df.withColumn("quotient", ar.divide_arrays(F.col("logits"), F.col("divisors")))
@@ -53,13 +53,13 @@ def test_blocked_gram_equals_unblocked(spark, sf001):
         a[:3] == b[:3] and (a[3] == b[3] or (math.isnan(a[3]) and math.isnan(b[3]))) for a, b in zip(small, big))
 
 
-@pytest.mark.parametrize("query,reference", [
+@pytest.mark.parametrize("query,expected_sql", [
     (q.array_divide, sql.QUOTIENTS_SQL),
     (q.audit_nonfinite, sql.NONFINITE_QUOTIENTS_SQL),
     (q.root_gram_matrix, sql.ROOT_GRAM_SQL),
 ], ids=["array_divide", "audit_nonfinite", "root_gram_matrix"])
-def test_matches_reference_sql(spark, sf001, query, reference):
-    assert assert_same(query(spark, sf001), duck(sf001), reference, digits=9) > 0
+def test_matches_expected_sql(spark, sf001, query, expected_sql):
+    assert assert_same(query(spark, sf001), duck(sf001), expected_sql, digits=9) > 0
 
 
 def test_softmax_sums_to_one(spark, sf001):

@@ -1,4 +1,4 @@
-"""Source-text queries agree with their reference SQL."""
+"""Source-text queries agree with their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -22,6 +22,6 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, reference):
-    assert assert_same(query(spark, sf001), duck(sf001), reference) > 0
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_expected_sql(spark, sf001, query, expected_sql):
+    assert assert_same(query(spark, sf001), duck(sf001), expected_sql) > 0

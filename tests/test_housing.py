@@ -20,9 +20,9 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, reference):
-    assert assert_same(query(spark, sf001), duck(sf001), reference, digits=6) > 0
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_expected_sql(spark, sf001, query, expected_sql):
+    assert assert_same(query(spark, sf001), duck(sf001), expected_sql, digits=6) > 0
 
 
 def test_quartiles_interpolate(spark):
@@ -53,7 +53,7 @@ def test_random_split_share_and_stability(spark, sf001):
     assert any(other[r["block_id"]] != r["split"] for r in one.collect())
 
 
-def test_house_price_fixture(spark):
+def test_house_price_known_answer(spark):
     rows = [(1000, "house", 500), (2000, "house", 1000), (3000, "house", 1500),
             (1000, "apt", 700), (2000, "apt", 1300), (3000, "apt", 1900)]
     df = spark.createDataFrame(rows, "sq_footage int, type string, price int")

@@ -1,4 +1,4 @@
-"""Every SQL-checked query also agrees with its reference SQL on the small tables with nulls and repeats."""
+"""Every SQL-checked query also agrees with its expected-result SQL on the small tables with nulls and repeats."""
 
 from __future__ import annotations
 
@@ -23,6 +23,6 @@ def odd_duck(odd):
     return duck(odd)
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_tables_match(spark, odd, odd_duck, query, reference):
-    assert_same(query(spark, odd), odd_duck, reference)
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_tables_match(spark, odd, odd_duck, query, expected_sql):
+    assert_same(query(spark, odd), odd_duck, expected_sql)

@@ -1,4 +1,4 @@
-"""Trip queries agree with their reference SQL at two scales and two partitionings."""
+"""Trip queries agree with their expected-result SQL, and splits do not depend on partitioning."""
 
 from __future__ import annotations
 
@@ -27,9 +27,9 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, reference):
-    n = assert_same(query(spark, sf001), duck(sf001), reference)
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_expected_sql(spark, sf001, query, expected_sql):
+    n = assert_same(query(spark, sf001), duck(sf001), expected_sql)
     assert n > 0
 
 

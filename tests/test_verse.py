@@ -1,4 +1,4 @@
-"""Verse corpus jobs: known answers, reference SQL and the write/read round trip."""
+"""Verse corpus jobs: known answers, expected-result SQL and the write/read round trip."""
 
 from __future__ import annotations
 
@@ -26,9 +26,9 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, reference):
-    assert assert_same(query(spark, sf001), duck(sf001), reference) > 0
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_expected_sql(spark, sf001, query, expected_sql):
+    assert assert_same(query(spark, sf001), duck(sf001), expected_sql) > 0
 
 
 def test_pairs_known_answer(spark):
