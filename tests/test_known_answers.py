@@ -162,9 +162,10 @@ def test_eval_rows_never_move_the_fit(spark, sf001):
     widened = rows.unionByName(extreme)
     refit = fit_trip_transform(widened.filter(F.col("split") == "train"))
     assert refit.ranges == fitted.ranges and refit.vocabulary == fitted.vocabulary
-    some = rows.filter(F.col("split") == "eval").orderBy("trip_id").limit(20)
-    alone = fitted.apply(some, ("trip_id",)).collect()
-    together = fitted.apply(some.unionByName(extreme), ("trip_id",)).orderBy("trip_id").limit(0).collect()
-    assert together == [] and len(alone) == 20
+    some = rows.filter(F.col("split") == "eval").filter(F.pmod(F.col("trip_id"), F.lit(2)) == 0)
+    ids = {r["trip_id"] for r in some.select("trip_id").collect()}
+    alone = sorted(tuple(r) for r in fitted.apply(some, ("trip_id",)).collect())
+    mixed = fitted.apply(some.unionByName(extreme.filter(~F.col("trip_id").isin(*ids))), ("trip_id",))
+    assert sorted(tuple(r) for r in mixed.filter(F.col("trip_id").isin(*ids)).collect()) == alone
     scaled = fitted.apply(extreme, ("trip_id",)).collect()
     assert all(r["pickuplon"] > 1.0 for r in scaled)
