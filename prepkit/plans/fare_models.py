@@ -92,7 +92,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, budget: int = 500, ba
         scaler = Scaler.from_dict(state["scaler"])
         vector = state.pop("vector")
     staged = training.stage_shards(train.select(*RAW_FEATURES, LABEL, "trip_id"), s, batch_size, seed,
-                                   ["trip_id", *RAW_FEATURES, LABEL])
+                                   ["trip_id", *RAW_FEATURES, LABEL], reachable_rows=budget * batch_size)
     nb = training.shard_batches(staged)
     step_fn = functools.partial(linear_steps, scaler=scaler.to_dict(), learning_rate=learning_rate)
     cursors = {int(k): v for k, v in state["cursors"].items()}

@@ -47,3 +47,17 @@ def test_rerun_is_identical(spark, sf001):
     b = q.train_and_evaluate(spark, sf001, budget=60, batches_per_round=30).collect()
     assert a == b
     assert spark.range(1).select(F.lit(1)).count() == 1
+
+
+def test_staging_keeps_a_prefix_of_every_shard(spark):
+    df = spark.range(20_000).select(F.col("id").alias("trip_id"), (F.col("id") % 7).cast("double").alias("x"))
+    full = training.stage_shards(df, 4, 100, 1, ["trip_id", "x"])
+    cut = training.stage_shards(df, 4, 100, 1, ["trip_id", "x"], reachable_rows=2_000)
+    n = cut.count()
+    assert 3_000 < n < 5_000
+    key = ["shard", "batch", "trip_id"]
+    first = {tuple(r) for r in full.select(*key).collect()}
+    kept = cut.select(*key).collect()
+    sizes = {r["shard"]: r["c"] for r in cut.groupBy("shard").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert {tuple(r) for r in kept} <= first
+    assert all(r["batch"] < -(-sizes[r["shard"]] // 100) for r in kept)
