@@ -23,3 +23,17 @@ CASES = [
 @pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, sf001, query, expected_sql):
     assert assert_same(query(spark, sf001), duck(sf001), expected_sql, digits=9) > 0
+
+
+def test_read_examples_of_listed_shards(spark, sf001, tmp_path):
+    import os
+
+    base = str(tmp_path / "features")
+    q.trip_features(spark, sf001, output=base)
+    files = sorted(f for f in os.listdir(f"{base}/examples/split=train") if f.endswith(".parquet"))
+    schema = q.FittedTripTransform.load_schema(spark, f"{base}/transform")
+    one = q.read_examples_from(spark, f"{base}/examples", schema, "train", files[:1])
+    whole = q.read_examples_from(spark, f"{base}/examples", schema, "train")
+    assert 0 < one.count() <= whole.count()
+    assert {r["split"] for r in one.select("split").distinct().collect()} == {"train"}
+    assert set(map(tuple, one.collect())) <= set(map(tuple, whole.collect()))
