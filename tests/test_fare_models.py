@@ -61,4 +61,3 @@ def test_staging_keeps_a_prefix_of_every_shard(spark):
     sizes = {r["shard"]: r["c"] for r in cut.groupBy("shard").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert {tuple(r) for r in kept} <= first
     assert all(r["batch"] < -(-sizes[r["shard"]] // 100) for r in kept)
-
