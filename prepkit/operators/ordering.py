@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from prepkit.functions.hashing import tuple_hash
+from prepkit.session import cut_lineage
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -30,16 +30,16 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """Add ``name`` = 1-based position of each row in ``order``.
 
     ``order`` must be a total order (add tiebreakers), or rows that tie may swap
-    positions between runs.  The ranged rows are persisted so the counts and the
-    positions see the same partitioning.
+    positions between runs.  The ranged rows are checkpointed in the shared
+    folder so the counts and the positions see the same partitioning, and a
+    lost executor re-reads them instead of re-sampling the range bounds.
     """
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(_partitions(df, partitions), *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id()
                     - F.shiftleft(F.col("_part").cast("bigint"), 33))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     sizes = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
     offsets: list = []
@@ -104,9 +104,8 @@ def with_running_total(df: DataFrame, order: Sequence[Column], value: str, name:
     partitioning reach Spark's driver (one number per partition), and each row adds
     its partition's offset to a running sum within its partition.
     """
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *order)
-              .withColumn("_part", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    ranged = cut_lineage(df.repartitionByRange(_partitions(df, partitions), *order)
+                         .withColumn("_part", F.spark_partition_id()))
     totals = sorted((r["_part"], r["t"] or 0) for r in
                     ranged.groupBy("_part").agg(F.sum(value).alias("t")).collect())
     pairs: list = []
