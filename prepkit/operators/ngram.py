@@ -11,6 +11,7 @@ bounds the join's fan-out.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -69,7 +70,7 @@ def length_penalty(length: Column, alpha: float) -> Column:
 
 
 def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: float = 0.6, max_len: int = 24,
-                linked: DataFrame | None = None, checkpoint_every: int = 8) -> DataFrame:
+                linked: DataFrame | None = None, checkpoint_every: int = 4) -> DataFrame:
     """Best continuation of every prompt: prompt_id, completion, score (log-probability / length penalty).
 
     ``prompts`` has prompt_id and prompt (cleaned text).  Decoding starts after
@@ -87,20 +88,29 @@ def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: flo
     alive = start.select("prompt_id", F.when(F.col("_seen"), F.col("lc")).otherwise(F.lit(SEP)).alias("last"),
                          F.array().cast("array<string>").alias("seq"), F.lit(0.0).alias("logp"))
     finished = None
+    cached: list[DataFrame] = []
     best = Window.partitionBy("prompt_id").orderBy(F.col("logp").desc(), F.col("seq"))
     for step in range(1, max_len + 1):
         children = alive.join(model, F.col("last") == F.col("_ctx")).select(
             "prompt_id", F.col("token").alias("last"), F.concat("seq", F.array("token")).alias("seq"),
             (F.col("logp") + F.col("_lp")).alias("logp"))
         top = children.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= width).drop("_r")
-        top = cut_lineage(top)
+        last_step = step == max_len
+        if step % checkpoint_every == 0 or last_step:
+            top = cut_lineage(top)
+            for df in cached:
+                df.unpersist()
+            cached = []
+        else:
+            top = top.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(top)
         done = top.filter(F.col("last") == END)
         finished = done if finished is None else finished.unionByName(done)
         alive = top.filter(F.col("last") != END)
         if step % checkpoint_every == 0:
             finished = cut_lineage(finished)
-        if alive.isEmpty():
-            break
+            if alive.isEmpty():
+                break
     if finished is None:
         finished = alive.limit(0)
     cands = finished.withColumn("seq", F.slice("seq", 1, F.size("seq") - 1)).unionByName(alive)
