@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -126,18 +127,23 @@ def held_out_log_likelihood(train_grams: DataFrame, eval_grams: DataFrame, trial
     return float(scored.agg(F.avg(F.log(p))).first()[0])
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str, trials: int = 8, seed: int = 1) -> DataFrame:
-    """Seeded trials over the next-line model's ranges; each is scored by held-out log-likelihood per token."""
+def tune_hyperparameters(spark: SparkSession, data_dir: str, trials: int = 8, seed: int = 1,
+                         parallel_trials: int = 4) -> DataFrame:
+    """Seeded trials over the next-line model's ranges; each is scored by held-out log-likelihood per token.
+
+    Trials are independent Spark jobs, submitted from up to ``parallel_trials`` driver threads.
+    """
     pairs = line_pair_rows(spark, data_dir)
     seq = ngram.pair_sequence(F.col("inputs"), F.col("targets"))
     grams = pairs.select("split", F.explode(ngram.adjacent(seq)).alias("g")).select(
         "split", "g.context", "g.token")
     grams = cut_lineage(grams)
     train, held = grams.filter(F.col("split") == "train"), grams.filter(F.col("split") == "eval")
-    rows = []
-    for t in draw_trials(trials, seed):
-        rows.append((t["trial_id"], t["smoothing"], t["unigram_weight"], t["min_count"], t["order"],
-                     held_out_log_likelihood(train, held, t)))
+    drawn = draw_trials(trials, seed)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_trials, len(drawn)))) as pool:
+        scores = list(pool.map(lambda t: held_out_log_likelihood(train, held, t), drawn))
+    rows = [(t["trial_id"], t["smoothing"], t["unigram_weight"], t["min_count"], t["order"], score)
+            for t, score in zip(drawn, scores)]
     best = max(range(len(rows)), key=lambda i: (rows[i][5], -i))
     return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
                                  "trial_id string, smoothing double, unigram_weight double, min_count int, "
