@@ -90,10 +90,24 @@ def scaled(x: Column, low: float | None, high: float | None) -> Column:
     return (x - F.lit(float(low))) / F.lit(float(high) - float(low))
 
 
+# Vocabularies with at most this many values are ranked on Spark's driver from their collected counts.
+SMALL_VOCABULARY = 10_000
+
+
 def vocabulary_counts(train: DataFrame, column: str) -> DataFrame:
-    """value, n and id: distinct non-NULL values numbered from 0 by falling count, ties ascending."""
+    """value, n and id: distinct non-NULL values numbered from 0 by falling count, ties ascending.
+
+    A vocabulary of at most ``SMALL_VOCABULARY`` values (checked with a bounded
+    fetch) is ranked from its collected counts; a larger one by the two-level
+    global position, so no step ever holds an unbounded vocabulary.
+    """
     counts = (train.filter(F.col(column).isNotNull())
               .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")))
+    head = counts.limit(SMALL_VOCABULARY + 1).collect()
+    if len(head) <= SMALL_VOCABULARY:
+        ranked = sorted(((r["value"], r["n"]) for r in head), key=lambda vn: (-vn[1], vn[0]))
+        rows = [(v, int(n), i) for i, (v, n) in enumerate(ranked)]
+        return train.sparkSession.createDataFrame(rows, "value string, n bigint, id bigint")
     ranked = with_position(counts, [F.col("n").desc(), F.col("value").asc()], "id")
     return ranked.select("value", "n", (F.col("id") - 1).cast("bigint").alias("id"))
 

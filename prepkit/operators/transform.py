@@ -114,8 +114,7 @@ def fit_trip_transform(train: DataFrame) -> FittedTripTransform:
     d = with_differences(train)
     ranges = fit_ranges(d, SCALED_FEATURES)
     vocab = vocabulary_counts(train, "dayofweek")
-    size = vocab.count()
-    if size > MAX_LITERAL_VOCABULARY:
-        raise ValueError(f"day vocabulary of {size} values is not a bounded vocabulary")
-    rows = vocab.collect()
+    rows = vocab.limit(MAX_LITERAL_VOCABULARY + 1).collect()
+    if len(rows) > MAX_LITERAL_VOCABULARY:
+        raise ValueError(f"day vocabulary of more than {MAX_LITERAL_VOCABULARY} values is not a bounded vocabulary")
     return FittedTripTransform(ranges, {r["value"]: r["id"] for r in rows}, {r["value"]: r["n"] for r in rows})
