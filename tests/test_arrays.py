@@ -53,11 +53,14 @@ def test_blocked_gram_equals_unblocked(spark, sf001):
         a[:3] == b[:3] and (a[3] == b[3] or (math.isnan(a[3]) and math.isnan(b[3]))) for a, b in zip(small, big))
 
 
-@pytest.mark.parametrize("query,expected_sql", [
+CASES = [
     (q.array_divide, sql.QUOTIENTS_SQL),
     (q.audit_nonfinite, sql.NONFINITE_QUOTIENTS_SQL),
     (q.root_gram_matrix, sql.ROOT_GRAM_SQL),
-], ids=["array_divide", "audit_nonfinite", "root_gram_matrix"])
+]
+
+
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, sf001, query, expected_sql):
     assert assert_same(query(spark, sf001), duck(sf001), expected_sql, digits=9) > 0
 

@@ -108,11 +108,14 @@ def test_bleu_and_rouge_small_cases(spark):
     assert got["z"]["accuracy"] is None and got["z"]["rows"] == 1
 
 
-@pytest.mark.parametrize("query,expected_sql", [
+CASES = [
     (q.sequence_accuracy, sql.SEQUENCE_ACCURACY_SQL),
     (q.trial_final_reports, sql.TRIAL_FINAL_REPORTS_SQL),
     (q.best_trial_per_study, sql.BEST_TRIALS_SQL),
-], ids=["sequence_accuracy", "trial_final_reports", "best_trial_per_study"])
+]
+
+
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, sf001, query, expected_sql):
     assert assert_same(query(spark, sf001), duck(sf001), expected_sql, digits=9) > 0
 

@@ -6,11 +6,12 @@ import os
 
 import pytest
 
-from tests import test_code_oracles, test_feature_oracles, test_housing, test_trip_oracles, test_verse
+from tests import (test_arrays, test_code_oracles, test_evaluation, test_feature_oracles, test_housing,
+                   test_trip_oracles, test_verse)
 from tests.oracle import assert_same, duck
 
 CASES = (test_trip_oracles.CASES + test_feature_oracles.CASES + test_code_oracles.CASES
-         + test_housing.CASES + test_verse.CASES)
+         + test_housing.CASES + test_verse.CASES + test_arrays.CASES + test_evaluation.CASES)
 
 
 @pytest.fixture(scope="module")
