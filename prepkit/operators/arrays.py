@@ -42,7 +42,9 @@ def softmax(x: Column) -> Column:
 def ieee_divide(x: Column, y: Column) -> Column:
     """x / y under IEEE rules: x / 0 is +-inf by the sign of x, 0 / 0 and NaN give NaN; never raises."""
     xd, yd = x.cast("double"), y.cast("double")
-    by_zero = (F.when(xd > 0, F.lit(INF)).when(xd < 0, F.lit(-INF)).otherwise(F.lit(NAN)))
+    # NaN is checked first: Spark orders NaN above every number, so NaN > 0 is true.
+    by_zero = (F.when(F.isnan(xd), F.lit(NAN)).when(xd > 0, F.lit(INF)).when(xd < 0, F.lit(-INF))
+               .otherwise(F.lit(NAN)))
     return F.when(yd == 0, by_zero).otherwise(xd / yd)
 
 

@@ -1,7 +1,7 @@
 """Expected-result SQL of the score-vector jobs, in DuckDB's dialect."""
 
-_DIV = ("CASE WHEN z[2] = 0 THEN CASE WHEN z[1] > 0 THEN 'inf'::DOUBLE WHEN z[1] < 0 THEN '-inf'::DOUBLE "
-        "ELSE 'nan'::DOUBLE END ELSE z[1] / z[2]::DOUBLE END")
+_DIV = ("CASE WHEN z[2] = 0 THEN CASE WHEN isnan(z[1]) THEN 'nan'::DOUBLE WHEN z[1] > 0 THEN 'inf'::DOUBLE "
+        "WHEN z[1] < 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END ELSE z[1] / z[2]::DOUBLE END")
 
 QUOTIENTS_SQL = f"""
 SELECT row_id, CASE WHEN logits IS NULL OR divisors IS NULL THEN NULL

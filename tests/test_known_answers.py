@@ -190,3 +190,12 @@ def test_large_vocabulary_uses_global_ranking(spark, monkeypatch):
     large = feat.vocabulary_counts(train, "w").orderBy("id").collect()
     assert [tuple(r) for r in small] == [tuple(r) for r in large] == [("d", 4, 0), ("c", 2, 1), ("a", 1, 2),
                                                                        ("b", 1, 3)]
+
+
+def test_nan_over_zero_is_nan(spark):
+    from prepkit.operators import arrays as ar
+
+    import math
+    df = spark.createDataFrame([(float("nan"), 0), (float("inf"), 0), (-2.0, 0), (0.0, 0)], "x double, y int")
+    got = [r[0] for r in df.select(ar.ieee_divide(F.col("x"), F.col("y"))).collect()]
+    assert math.isnan(got[0]) and got[1] == float("inf") and got[2] == float("-inf") and math.isnan(got[3])
