@@ -30,6 +30,8 @@ SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODES = np.zeros(256, np.int64)
 CODES[list(SYMBOLS.encode())] = range(1, len(SYMBOLS) + 1)
 STATES = len(SYMBOLS) + 1
+# Weight, in transitions, of a character's overall share where it rarely follows another.
+BACKOFF = 10
 # Share of uniformly random strings mixed into the model of random strings, for alphabets without a labelled sample.
 UNIFORM_SHARE = 0.5
 # Prior odds that a long identifier is ordinary.
@@ -85,7 +87,9 @@ def fit(docs: DataFrame) -> np.ndarray:
     counts = np.zeros((2, STATES * STATES))
     for row in sums:
         counts[row.random, row.pair] = row.n
-    counts = counts.reshape(2, STATES, STATES)[:, :, 1:] + 0.5
+    counts = counts.reshape(2, STATES, STATES)[:, :, 1:]
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    counts += BACKOFF * single / single.sum(axis=2, keepdims=True)
     ordinary, random = counts / counts.sum(axis=2, keepdims=True)
     mixed = UNIFORM_SHARE / len(SYMBOLS) + (1 - UNIFORM_SHARE) * random
     return np.log(mixed) - np.log(ordinary)
