@@ -10,6 +10,7 @@ inside the partition.  No window runs over an unpartitioned table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,17 +43,19 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
                     - F.shiftleft(F.col("_part").cast("bigint"), 33))
     )
     sizes = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
-    offsets: list = []
-    total = 0
-    for part, count in sizes:
-        offsets += [F.lit(part), F.lit(total)]
-        total += count
-    if not offsets:
+    if not sizes:
         return ranged.withColumn(name, F.lit(None).cast("bigint")).drop("_part", "_local")
-    offset = F.element_at(F.create_map(*offsets), F.col("_part"))
+    offset = _offset_before(sizes)
     return ranged.withColumn(name, (offset + F.col("_local") + 1).cast("bigint")).drop("_part", "_local")
 
 
+def _offset_before(totals: Sequence[tuple[int, int]]) -> Column:
+    """Sum of the totals of all partitions before a row's ``_part``, by its index in one literal array."""
+    by_part = dict(totals)
+    before = accumulate((by_part.get(part, 0) for part in range(max(by_part) + 1)), initial=0)
+    return F.array(*[F.lit(total).cast("bigint") for total in before])[F.col("_part")]
+
+
 def top_rows(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first k rows in ``order`` with their rank 1..k (a bounded top-k, no full sort)."""
     if k < 1:
@@ -108,14 +111,9 @@ def with_running_total(df: DataFrame, order: Sequence[Column], value: str, name:
                          .withColumn("_part", F.spark_partition_id()))
     totals = sorted((r["_part"], r["t"] or 0) for r in
                     ranged.groupBy("_part").agg(F.sum(value).alias("t")).collect())
-    pairs: list = []
-    running = 0
-    for part, t in totals:
-        pairs += [F.lit(part), F.lit(running)]
-        running += t
-    if not pairs:
+    if not totals:
         return ranged.withColumn(name, F.lit(None).cast("bigint")).drop("_part")
-    offset = F.element_at(F.create_map(*pairs), F.col("_part"))
+    offset = _offset_before(totals)
     before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = F.coalesce(F.sum(value).over(before), F.lit(0))
     return ranged.withColumn(name, (offset + local).cast("bigint")).drop("_part")

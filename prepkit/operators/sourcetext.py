@@ -62,7 +62,7 @@ def file_lines(files: DataFrame, content: str = "content", keep: tuple[str, ...]
     return exploded.filter(~last_empty).select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace(F.col("_piece"), "\r$", "").alias("line"),
+        F.regexp_replace(F.col("_piece"), r"\r\z", "").alias("line"),
     )
 
 

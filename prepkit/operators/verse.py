@@ -54,7 +54,7 @@ def numbered_lines(books: DataFrame, body: str = "body", skip: str = "toskip") -
     """Lines of each body from line_no 0 (LF split, one trailing CR removed), the first ``skip`` dropped."""
     exploded = books.select("book_id", skip, F.posexplode(F.split(F.col(body), "\n", -1)).alias("_pos", "_line"))
     return exploded.filter(F.col("_pos") >= F.col(skip)).select(
-        "book_id", F.col("_pos").cast("int").alias("line_no"), F.regexp_replace("_line", "\r$", "").alias("line"))
+        "book_id", F.col("_pos").cast("int").alias("line_no"), F.regexp_replace("_line", r"\r\z", "").alias("line"))
 
 
 def is_verse(line: Column) -> Column:

@@ -14,6 +14,7 @@ from prepkit.operators.linear import LinearDesign, fit_least_squares
 from prepkit.operators.regression import mean_baseline
 from prepkit.operators.sgd import Scaler, export_linear, fit_scaler, linear_prediction, linear_steps
 from prepkit.operators.trips import distance_columns
+from prepkit.plans import wide_deep
 from prepkit.plans.trips import trip_dataset_rows
 from prepkit.session import job_dir
 
@@ -64,54 +65,46 @@ def fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _shards(spark: SparkSession, shards: int | None) -> int:
-    return shards or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def train_and_evaluate(spark: SparkSession, data_dir: str, budget: int = 500, batch_size: int = 512,
-                       batches_per_round: int = 100, learning_rate: float = 0.02, seed: int = 1,
-                       shards: int | None = None, model_dir: str | None = None) -> DataFrame:
+                       batches_per_round: int = 100, learning_rate: float = 0.08, seed: int = 1,
+                       workers: int = training.WORKERS, model_dir: str | None = None) -> DataFrame:
     """Linear fare model trained in rounds of mini-batches up to a step budget.
 
-    After each round every valid row is scored and a checkpoint is written
-    (the newest three are kept); a later call with the same ``model_dir``
-    resumes from the newest checkpoint and continues the step count.  The
-    final model is exported with its request schema.
+    The untrained model predicts a fare of zero.  After each round every valid row is
+    scored and a checkpoint is written; a later call with the same ``model_dir``
+    resumes from the newest checkpoint and continues the step count.  The final model
+    is exported with its request schema.
     """
     model_dir = model_dir or job_dir(spark, "linear_fare_model")
-    s = _shards(spark, shards)
     rows = fare_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train, valid = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "valid")
-    ckpt = training.Checkpoints(spark, model_dir)
-    state = ckpt.latest()
+    checkpoints = training.Checkpoints(spark, model_dir)
+    state = checkpoints.latest()
     if state is None:
         scaler = fit_scaler(train, RAW_FEATURES, LABEL)
-        vector = np.zeros(len(RAW_FEATURES) + 1)
-        state = {"round": 0, "step": 0, "cursors": {}, "evals": [], "scaler": scaler.to_dict()}
+        vector = np.append(np.zeros(len(RAW_FEATURES)), -scaler.label_mean / scaler.label_std)
+        state = {"step": 0, "updates": 0, "evals": [], "scaler": scaler.to_dict()}
     else:
-        scaler = Scaler.from_dict(state["scaler"])
-        vector = state.pop("vector")
-    staged = training.stage_shards(train.select(*RAW_FEATURES, LABEL, "trip_id"), s, batch_size, seed,
-                                   ["trip_id", *RAW_FEATURES, LABEL], reachable_rows=budget * batch_size)
-    nb = training.shard_batches(staged)
-    step_fn = functools.partial(linear_steps, scaler=scaler.to_dict(), learning_rate=learning_rate)
-    cursors = {int(k): v for k, v in state["cursors"].items()}
-    while state["step"] < budget and nb:
-        take = min(batches_per_round, budget - state["step"])
-        counts = training.split_budget(take, list(nb))
-        result = training.train_round(staged, vector, counts, cursors, nb, step_fn,
-                                      [*RAW_FEATURES, LABEL], state["step"])
-        vector = result.vector
-        for shard, k in counts.items():
-            cursors[shard] = (cursors.get(shard, 0) + k) % nb[shard]
-        state["step"] += result.batches
-        state["round"] += 1
+        scaler, vector = Scaler.from_dict(state["scaler"]), state.pop("vector")
+
+    def evaluate(vector: np.ndarray) -> tuple[int, float]:
         e = linear_prediction(vector, scaler) - F.col(LABEL)
-        ev = valid.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse")).collect()[0]
-        state["evals"].append([state["round"], state["step"], ev["n"], ev["rmse"]])
-        state["cursors"] = {str(k): v for k, v in cursors.items()}
-        ckpt.save(state["step"], vector, state)
-    export_linear(spark, f"{model_dir}/export/step-{state['step']:012d}", vector, scaler,
+        return tuple(valid.agg(F.count(F.lit(1)), F.sqrt(F.avg(e * e))).first())
+
+    batches = training.stage_batches(train.select(*RAW_FEATURES, LABEL, "trip_id"), batch_size, seed)
+    step_fn = functools.partial(linear_steps, scaler=scaler.to_dict(), learning_rate=learning_rate)
+    vector = training.train(checkpoints, state, vector, batches, step_fn, evaluate, budget, batches_per_round, workers)
+    export_linear(spark, f"{model_dir}/export/{checkpoints.run}/step-{state['step']:012d}", vector, scaler,
                   valid.select(*RAW_FEATURES).schema.json())
     rows.unpersist()
     return spark.createDataFrame([tuple(e) for e in state["evals"]], "round int, step bigint, n bigint, rmse double")
+
+
+def fare_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out RMSE of the mean baseline, both linear fits and the wide-and-deep model on the same rows.
+
+    The wide-and-deep row is the last evaluation of the served fare model, which scored all valid rows.
+    """
+    last = wide_deep.fare_model(spark, data_dir).orderBy(F.desc("step")).limit(1)
+    return fare_model_comparison(spark, data_dir).unionByName(
+        last.select(F.lit("wide_deep").alias("model"), F.col("n").alias("n_valid"), "rmse"))

@@ -15,7 +15,7 @@ from prepkit.operators import features as feat
 from prepkit.operators import ordering
 from prepkit.operators import trips
 from prepkit.session import job_dir, table
-from prepkit.sources.query import TRIP_EXPORT_QUERY, read_query as run_query
+from prepkit.sources.query import DAILY_INCOME_QUERY, read_query as run_query
 
 RAW_TRIP_COLUMNS = ["trip_id", "pickup_datetime", "trip_distance", "fare_amount", "tolls_amount",
                     "passenger_count", "pickup_longitude", "pickup_latitude", "dropoff_longitude",
@@ -99,9 +99,9 @@ def simple_trip_export(spark: SparkSession, data_dir: str, n: int = 4, output: s
     return rows
 
 
-def read_query(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
-    """The trip export expressed as a parameterised SQL query over the registered raw table."""
-    return run_query(spark, {"taxi_trips": raw_trips(spark, data_dir)}, TRIP_EXPORT_QUERY, {"n": n})
+def read_query(spark: SparkSession, data_dir: str, least: int = 2) -> DataFrame:
+    """Daily trips and income of each vendor, by a parameterised SQL query over the registered raw table."""
+    return run_query(spark, {"taxi_trips": raw_trips(spark, data_dir)}, DAILY_INCOME_QUERY, {"least": least})
 
 
 def distance_features(spark: SparkSession, data_dir: str) -> DataFrame:

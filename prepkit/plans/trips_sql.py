@@ -85,10 +85,13 @@ FROM (SELECT *, {_PICKUP_HASH} % 4 AS b FROM taxi_trips WHERE {_STRICT}) t
 WHERE b < 4
 """
 
-TRIP_QUERY_EXPORT_SQL = f"""
-SELECT trip_id, split, fare_amount, dayofweek, hourofday, pickuplon, pickuplat, dropofflon,
-       dropofflat, passengers
-FROM ({TRIP_DATASET_SQL}) d
+DAILY_INCOME_SQL = """
+WITH once AS (SELECT trip_id, any_value(vendor_id) AS vendor_id, any_value(pickup_datetime) AS pickup_datetime,
+                     any_value(total_amount) AS total_amount, any_value(fare_amount) AS fare_amount
+              FROM taxi_trips GROUP BY trip_id)
+SELECT vendor_id, pickup_datetime::DATE AS day, count(*) AS trips,
+       sum(total_amount::DECIMAL(18, 2))::DOUBLE AS income, avg(fare_amount) AS mean_fare
+FROM once GROUP BY ALL HAVING count(*) > 1
 """
 
 SIMPLE_TRIP_EXPORT_SQL = f"""

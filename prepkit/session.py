@@ -25,11 +25,12 @@ def shared_dir(spark: SparkSession) -> str:
             configured = None
     if not configured:
         current = sc.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
+        if current:  # Spark's own folder for this session lies right below the one that was set
+            return current.rstrip("/").rpartition("/")[0]
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="prepkit-")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="prepkit-"))
+        return shared_dir(spark)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -6,6 +6,7 @@ import math
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from prepkit.operators import training
@@ -49,15 +50,46 @@ def test_rerun_is_identical(spark, sf001):
     assert spark.range(1).select(F.lit(1)).count() == 1
 
 
-def test_staging_keeps_a_prefix_of_every_shard(spark):
-    df = spark.range(20_000).select(F.col("id").alias("trip_id"), (F.col("id") % 7).cast("double").alias("x"))
-    full = training.stage_shards(df, 4, 100, 1, ["trip_id", "x"])
-    cut = training.stage_shards(df, 4, 100, 1, ["trip_id", "x"], reachable_rows=2_000)
-    n = cut.count()
-    assert 3_000 < n < 5_000
-    key = ["shard", "batch", "trip_id"]
-    first = {tuple(r) for r in full.select(*key).collect()}
-    kept = cut.select(*key).collect()
-    sizes = {r["shard"]: r["c"] for r in cut.groupBy("shard").agg(F.count(F.lit(1)).alias("c")).collect()}
-    assert {tuple(r) for r in kept} <= first
-    assert all(r["batch"] < -(-sizes[r["shard"]] // 100) for r in kept)
+def test_default_training_approaches_the_exact_fit(spark, sf001):
+    rows = q.train_and_evaluate(spark, sf001).collect()
+    exact = q.simple_fare_model(spark, sf001).first()["rmse_valid"]
+    assert rows[-1]["rmse"] <= rows[0]["rmse"] and abs(rows[-1]["rmse"] - exact) < 0.01
+    assert [r["step"] for r in rows] == [100, 200, 300, 400, 500]
+
+
+def note_rows(vector, batches, updates):
+    """A step function that counts how often each row is used."""
+    for batch in batches:
+        np.add.at(vector, batch["row"].to_numpy(), 1)
+    return vector * len(batches)
+
+
+@pytest.mark.parametrize("partitions", [4, 8, 200])
+def test_every_row_is_used_once_per_epoch(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        batches = training.stage_batches(spark.range(1050).select(F.col("id").alias("row")).repartition(7), 100, 1)
+        assert batches.count == 11
+        members = sorted((r.batch, r.place, r.row) for r in batches.rows.collect())
+        used = np.zeros(1050)
+        for step in range(0, 22, 2):
+            used += training.train_round(batches, np.zeros(1050), step, 2, 2, note_rows, 0) * 2
+        assert (used == 2).all()
+        long = training.train_round(batches, np.zeros(1050), 3, 22, 1, note_rows, 0)
+        assert (long == 2 * 22).all()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert SEEN_ORDERS.setdefault("members", members) == members
+
+
+# Batches of the first partition count, which those of the others must equal.
+SEEN_ORDERS: dict = {}
+
+
+def test_report_compares_four_models(spark, sf001):
+    got = {r["model"]: r for r in q.fare_model_report(spark, sf001).collect()}
+    plain = {r["model"]: r for r in q.fare_model_comparison(spark, sf001).collect()}
+    assert set(got) == {"mean", "raw", "engineered", "wide_deep"} and len({r["n_valid"] for r in got.values()}) == 1
+    assert all(abs(got[m]["rmse"] - plain[m]["rmse"]) < 1e-9 for m in plain)
+    assert got["wide_deep"]["rmse"] < got["mean"]["rmse"]

@@ -199,3 +199,8 @@ def test_nan_over_zero_is_nan(spark):
     df = spark.createDataFrame([(float("nan"), 0), (float("inf"), 0), (-2.0, 0), (0.0, 0)], "x double, y int")
     got = [r[0] for r in df.select(ar.ieee_divide(F.col("x"), F.col("y"))).collect()]
     assert math.isnan(got[0]) and got[1] == float("inf") and got[2] == float("-inf") and math.isnan(got[3])
+
+
+def test_one_carriage_return_is_removed(spark):
+    files = spark.createDataFrame([(1, "a\r\r\nb\r\nc\r")], "file_id bigint, content string")
+    assert [r.line for r in st.file_lines(files, keep=("file_id",)).orderBy("line_no").collect()] == ["a\r", "b", "c"]

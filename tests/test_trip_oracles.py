@@ -18,7 +18,7 @@ CASES = [
     (q.day_name_lookup, sql.TRIP_DAY_NAMES_SQL),
     (q.row_key, sql.TRIP_KEYS_SQL),
     (q.trip_dataset_rows, sql.TRIP_DATASET_SQL),
-    (q.read_query, sql.TRIP_QUERY_EXPORT_SQL),
+    (q.read_query, sql.DAILY_INCOME_SQL),
     (q.distance_features, sql.TRIP_DISTANCES_SQL),
     (q.bucketize, sql.TRIP_BUCKETS_SQL),
     (q.encode_identity, sql.TRIP_HOUR_IDS_SQL),
