@@ -76,6 +76,9 @@ def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: flo
     ``prompts`` has prompt_id and prompt (cleaned text).  Decoding starts after
     ``<sep>``; when ``linked`` is given, the first word's context is the
     prompt's last word linked across the separator, if that context was seen.
+    A continuation depends on that start context alone, so each distinct one is
+    searched once and its result joined to its prompts.  ``max_len`` is the longest
+    line in words; beams that go round in circles would never end without it.
     """
     model = pruned(table, width)
     if linked is not None:
@@ -85,22 +88,20 @@ def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: flo
     contexts = model.select(F.col("_ctx").alias("context")).distinct()
     start = prompts.select("prompt_id", F.concat(F.lit(LINK), F.try_element_at(words(F.col("prompt")), F.lit(-1))).alias("lc"))
     start = start.join(contexts.withColumnRenamed("context", "lc").withColumn("_seen", F.lit(True)), "lc", "left")
-    alive = start.select("prompt_id", F.when(F.col("_seen"), F.col("lc")).otherwise(F.lit(SEP)).alias("last"),
-                         F.array().cast("array<string>").alias("seq"), F.lit(0.0).alias("logp"))
+    starts = cut_lineage(start.select("prompt_id", F.when(F.col("_seen"), F.col("lc")).otherwise(F.lit(SEP)).alias("start")))
+    alive = starts.select("start").distinct().select("start", F.col("start").alias("last"), F.array().cast("array<string>").alias("seq"),
+                                                     F.lit(0.0).alias("logp"))
     finished = None
     cached: list[DataFrame] = []
-    best = Window.partitionBy("prompt_id").orderBy(F.col("logp").desc(), F.col("seq"))
+    best = Window.partitionBy("start").orderBy(F.col("logp").desc(), F.col("seq"))
     for step in range(1, max_len + 1):
         children = alive.join(model, F.col("last") == F.col("_ctx")).select(
-            "prompt_id", F.col("token").alias("last"), F.concat("seq", F.array("token")).alias("seq"),
+            "start", F.col("token").alias("last"), F.concat("seq", F.array("token")).alias("seq"),
             (F.col("logp") + F.col("_lp")).alias("logp"))
         top = children.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= width).drop("_r")
         last_step = step == max_len
         if step % checkpoint_every == 0 or last_step:
             top = cut_lineage(top)
-            for df in cached:
-                df.unpersist()
-            cached = []
         else:
             top = top.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(top)
@@ -109,13 +110,16 @@ def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: flo
         alive = top.filter(F.col("last") != END)
         if step % checkpoint_every == 0:
             finished = cut_lineage(finished)
+            for df in cached:
+                df.unpersist()
+            cached = []
             if alive.isEmpty():
                 break
     if finished is None:
         finished = alive.limit(0)
     cands = finished.withColumn("seq", F.slice("seq", 1, F.size("seq") - 1)).unionByName(alive)
     scored = cands.withColumn("score", F.col("logp") / length_penalty(F.size("seq").cast("double"), alpha))
-    pick = Window.partitionBy("prompt_id").orderBy(F.col("score").desc(), F.col("seq"))
+    pick = Window.partitionBy("start").orderBy(F.col("score").desc(), F.col("seq"))
     chosen = scored.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") == 1)
-    out = prompts.select("prompt_id").join(chosen, "prompt_id", "left")
+    out = starts.join(chosen, "start", "left")
     return out.select("prompt_id", F.coalesce(F.array_join("seq", " "), F.lit("")).alias("completion"), "score")

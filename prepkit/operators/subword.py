@@ -8,16 +8,18 @@ in Arrow batches, constant work per symbol).
 Only the chosen pairs reach Spark's driver.  The word table's lineage is cut after
 every round.
 
-Encoding splits texts into marked words, encodes each distinct word once with
-a small longest-prefix helper over the broadcast vocabulary, and joins the ids
-back in word order.
+Encoding reads every text once: a small longest-prefix helper over the broadcast
+vocabulary turns its marked words into ids where the text lies.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prepkit.session import cut_lineage
 
@@ -81,17 +83,17 @@ def _choose(candidates: list, limit: int) -> list[tuple[str, str]]:
     return chosen
 
 
-def fit_vocabulary(words: DataFrame, target: int = 8192, max_rounds: int = 200) -> list[str]:
-    """Tokens in id order: the reserved two, the characters, then merged symbols in merge order."""
+def fit_vocabulary(words: DataFrame, target: int = 8192) -> list[str]:
+    """Tokens in id order: the reserved two, the characters, then merged symbols in merge order.
+
+    Merging goes on until the target is reached or no pair of symbols occurs twice.
+    """
     spark: SparkSession = words.sparkSession
     table = cut_lineage(words.select(F.split("word", "").alias("symbols"), F.col("n").cast("bigint")))
     chars = sorted(r["c"] for r in table.select(F.explode("symbols").alias("c")).distinct().collect())
     vocab = list(RESERVED) + chars
     seen = set(vocab)
-    for _ in range(max_rounds):
-        room = target - len(vocab)
-        if room <= 0:
-            break
+    while (room := target - len(vocab)) > 0:
         limit = min(room, max(32, len(vocab) // 2))
         pairs = (table.select(F.explode(F.arrays_zip(F.slice("symbols", 1, F.size("symbols") - 1).alias("x"),
                                                      F.slice("symbols", 2, F.size("symbols")).alias("y"))).alias("p"),
@@ -109,8 +111,6 @@ def fit_vocabulary(words: DataFrame, target: int = 8192, max_rounds: int = 200)
                 vocab.append(x + y)
                 added += 1
         table = cut_lineage(rewrite_words(table, merges))
-        if added == 0 and len(merges) == 0:
-            break
     return vocab
 
 
@@ -137,39 +137,27 @@ def _encoder(tokens: list[str]):
     return encode
 
 
-def encode_words(words: DataFrame, tokens: list[str]) -> DataFrame:
-    """word, ids: greedy longest-prefix encoding of each distinct marked word (Arrow batches)."""
-    spark = words.sparkSession
-    bc = spark.sparkContext.broadcast(tokens)
+def encode_texts(rows: DataFrame, keys: list[str], columns: list[str], tokens: list[str]) -> DataFrame:
+    """For each text column, the ids of its marked words in order followed by the end id 1.
+
+    One pass over Arrow batches, without a shuffle; the vocabulary is broadcast, and
+    its size is the target of ``fit_vocabulary``.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(tokens)
+    schema = rows.select(*keys).schema
+    for column in columns:
+        schema = schema.add(f"{column}_ids", T.ArrayType(T.IntegerType()))
 
     def run(batches):
-        encode = _encoder(bc.value)
+        encode = lru_cache(maxsize=100_000)(_encoder(shared.value))
         for pdf in batches:
-            yield pd.DataFrame({"word": pdf["word"], "ids": [encode(w) for w in pdf["word"]]})
-
-    return words.select("word").distinct().mapInPandas(run, "word string, ids array<int>")
+            out = pdf[keys].copy()
+            for column in columns:
+                out[f"{column}_ids"] = [[i for word in (text or "").split(" ") if word for i in encode(word + MARK)] + [1]
+                                        for text in pdf[column]]
+            yield out
 
-
-def encode_texts(rows: DataFrame, keys: list[str], columns: list[str], tokens: list[str]) -> DataFrame:
-    """For each text column, the ids of its marked words in order followed by the end id 1."""
-    long = None
-    for c in columns:
-        part = rows.select(*keys, F.lit(c).alias("_side"),
-                           F.posexplode(F.split(F.trim(F.col(c)), " +")).alias("_pos", "_w"))
-        part = part.filter(F.col("_w") != "").withColumn("word", F.concat("_w", F.lit(MARK))).drop("_w")
-        long = part if long is None else long.unionByName(part)
-    encoded = long.join(encode_words(long, tokens), "word")
-    grouped = encoded.groupBy(*keys, "_side").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "ids"))), lambda s: s["ids"]))
-        .alias("ids"))
-    out = rows.select(*keys)
-    for c in columns:
-        side = grouped.filter(F.col("_side") == c).select(*keys, F.col("ids").alias(f"{c}_ids"))
-        out = out.join(side, keys, "left")
-    for c in columns:
-        out = out.withColumn(f"{c}_ids", F.concat(F.coalesce(F.col(f"{c}_ids"), F.array().cast("array<int>")),
-                                                  F.array(F.lit(1))))
-    return out
+    return rows.select(*keys, *columns).mapInPandas(run, schema)
 
 
 def decode(ids: list[int], tokens: list[str]) -> str:
