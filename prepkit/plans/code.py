@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prepkit.operators import ordering
 from prepkit.operators import sourcetext as st
-from prepkit.session import job_dir, table
+from prepkit.session import cut_lineage, job_dir, table
 
 JAVA_SOURCES = "*/src/main/java/**/*.java"
 
@@ -75,7 +75,7 @@ def popular_packages(spark: SparkSession, data_dir: str, glob: str = JAVA_SOURCE
     """The k most imported prefixes of the files matching a glob, written as ranked `prefix,n` lines."""
     lines = st.file_lines(_files(spark, data_dir, glob), keep=("file_id",))
     counts = st.count_prefixes(st.explode_prefixes(st.extract_imports(lines, keyword)))
-    ranked = ordering.top_rows(counts, st.ranked_order(), k).select("rank", "prefix", "n")
+    ranked = cut_lineage(ordering.top_rows(counts, st.ranked_order(), k).select("rank", "prefix", "n"))
     (ranked.repartition(1).sortWithinPartitions("rank")
      .select(F.concat_ws(",", "prefix", F.col("n").cast("string")).alias("value"))
      .write.mode("errorifexists").text(output or job_dir(spark, "popular_packages")))
@@ -88,7 +88,7 @@ def write_text(spark: SparkSession, data_dir: str, output: str | None = None) ->
     counts = package_use_counts(spark, data_dir)
     (counts.repartition(1).sortWithinPartitions(*st.ranked_order())
      .select(F.concat(F.col("prefix"), F.lit(","), F.col("n").cast("string")).alias("value"))
-     .write.mode("errorifexists").text(path))
-    back = spark.read.text(path).withColumn("_order", F.monotonically_increasing_id())
+     .write.mode("errorifexists").option("lineSep", "\n").text(path))
+    back = spark.read.option("lineSep", "\n").text(path).withColumn("_order", F.monotonically_increasing_id())
     numbered = ordering.with_position(back, [F.col("_order")], "line_no")
     return numbered.select(F.col("line_no").cast("int"), F.col("value").alias("line"))

@@ -128,13 +128,18 @@ def reload_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return transformed(eval_rows, reloaded)
 
 
-def describe_trip_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_trip_split(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
     """Profile of the eval split's projected numeric columns, before validation."""
     projected = trips.filter_loose(_raw(spark, data_dir)).select(
         "pickup_datetime", *trips.model_columns(DAY_NAMES, F.lit("notneeded")))
     eval_rows = trips.feature_split(projected).filter(F.col("split") == "eval")
     cols = ["fare_amount", "hourofday", "pickuplon", "pickuplat", "dropofflon", "dropofflat", "passengers"]
-    return stats.profile(eval_rows, cols)
+    return stats.profile(eval_rows, cols, exact=exact)
+
+
+def describe_trip_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same profile in one pass: quartiles are values within a rank error of about 1 in 10,000."""
+    return describe_trip_split(spark, data_dir, exact=False)
 
 
 def read_json_instances(spark: SparkSession, data_dir: str) -> DataFrame:

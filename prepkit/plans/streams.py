@@ -10,20 +10,27 @@ from prepkit.session import job_dir, table
 from prepkit.streaming import scoring
 
 
-def transform_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw trips read as a stream, validated and transformed with statistics fitted once on train rows."""
+def transform_trip_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Raw trips read as a stream, validated and transformed with statistics fitted once on train rows.
+
+    ``folder`` keeps the output and the checkpoint: a call with the folder of a stopped
+    one goes on where that one stopped.  Without it the stream starts anew.
+    """
     _, fitted = fit(spark, data_dir)
-    base = job_dir(spark, "trip_stream")
+    base = folder or job_dir(spark, "trip_stream")
     source = f"{data_dir.rstrip('/')}/taxi_trips.parq[u]et"
     schema = table(spark, data_dir, "taxi_trips").schema
     scoring.transform_stream(spark, source, schema, fitted, f"{base}/out", f"{base}/checkpoint")
     return scoring.read_sink(spark, f"{base}/out").select(*FEATURE_COLUMNS[1:])
 
 
-def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prediction requests read as a stream and scored with the latest exported fare model."""
+def score_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Prediction requests read as a stream and scored with the latest exported fare model.
+
+    ``folder`` works as in ``transform_trip_stream``.
+    """
     model = serving_model(spark, data_dir)
-    base = job_dir(spark, "request_stream")
+    base = folder or job_dir(spark, "request_stream")
     source = f"{data_dir.rstrip('/')}/fare_requests.parq[u]et"
     schema = table(spark, data_dir, "fare_requests").schema
     scoring.score_requests_stream(spark, source, schema, model, f"{base}/out", f"{base}/checkpoint")

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from prepkit.operators import ordering
 from prepkit.operators import verse as vs
-from prepkit.session import job_dir, table
+from prepkit.session import cut_lineage, job_dir, table
 
 
 def select_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,22 +92,21 @@ def read_parallel_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_corpus_text(cleaned: DataFrame, path: str) -> str:
-    """The cleaned corpus as text, one file per book, with a blank line between books' texts."""
+    """The cleaned corpus as text files in the order of book and line, with a blank line after each book."""
     (cleaned.select("book_id", "line_no", "cleaned")
      .unionByName(cleaned.groupBy("book_id").agg((F.max("line_no") + 1).alias("line_no"))
                   .withColumn("cleaned", F.lit("")))
-     .repartition("book_id").sortWithinPartitions("book_id", "line_no")
-     .select("book_id", F.col("cleaned").alias("value"))
-     .write.partitionBy("book_id").text(path))
+     .repartitionByRange("book_id", "line_no").sortWithinPartitions("book_id", "line_no")
+     .select(F.col("cleaned").alias("value")).write.text(path))
     return path
 
 
 def line_pair_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cleaned, sharded pairs of adjacent verse lines; writes the parallel text and the cleaned corpus."""
     base = output or job_dir(spark, "line_pair_dataset")
-    cleaned = normalize_lines(spark, data_dir)
-    pairs = vs.with_shards(vs.adjacent_pairs(cleaned)).select(
-        "book_id", "line_no", "inputs", "targets", "shard", "split")
+    cleaned = cut_lineage(normalize_lines(spark, data_dir))
+    pairs = cut_lineage(vs.with_shards(vs.adjacent_pairs(cleaned)).select(
+        "book_id", "line_no", "inputs", "targets", "shard", "split"))
     write_parallel_text(pairs, f"{base}/pairs")
     write_corpus_text(cleaned, f"{base}/corpus")
     return pairs

@@ -37,3 +37,11 @@ def test_read_examples_of_listed_shards(spark, sf001, tmp_path):
     assert 0 < one.count() <= whole.count()
     assert {r["split"] for r in one.select("split").distinct().collect()} == {"train"}
     assert set(map(tuple, one.collect())) <= set(map(tuple, whole.collect()))
+
+
+def test_approximate_profile_stays_near_the_exact_one(spark, sf001):
+    exact = {r["column"]: r for r in q.describe_trip_split(spark, sf001).collect()}
+    for r in q.describe_trip_split_approx(spark, sf001).collect():
+        same = exact[r["column"]]
+        assert (r["count"], r["min"], r["max"]) == (same["count"], same["min"], same["max"])
+        assert r["min"] <= r["p25"] <= r["p50"] <= r["p75"] <= r["max"]

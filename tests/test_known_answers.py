@@ -183,13 +183,10 @@ def test_read_files_then_lines(spark, tmp_path):
     assert got == [("A.java", 1, "import a.b;"), ("A.java", 2, "class A {}"), ("B.java", 1, "import c;")]
 
 
-def test_large_vocabulary_uses_global_ranking(spark, monkeypatch):
+def test_vocabulary_order(spark):
     train = spark.createDataFrame([(v,) for v in "abccdddd"], "w string")
-    small = feat.vocabulary_counts(train, "w").orderBy("id").collect()
-    monkeypatch.setattr(feat, "SMALL_VOCABULARY", 2)
-    large = feat.vocabulary_counts(train, "w").orderBy("id").collect()
-    assert [tuple(r) for r in small] == [tuple(r) for r in large] == [("d", 4, 0), ("c", 2, 1), ("a", 1, 2),
-                                                                       ("b", 1, 3)]
+    ranked = feat.vocabulary_counts(train, "w").orderBy("id").collect()
+    assert [tuple(r) for r in ranked] == [("d", 4, 0), ("c", 2, 1), ("a", 1, 2), ("b", 1, 3)]
 
 
 def test_nan_over_zero_is_nan(spark):

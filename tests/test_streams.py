@@ -66,3 +66,10 @@ def test_request_stream_equals_batch_scoring(spark, sf001):
     assert _rows(got) == _rows(batch.select("request_id", "instance", "predicted_fare"))
     keys = got.groupBy("request_id", "instance").count()
     assert keys.filter(F.col("count") > 1).count() == 0
+
+
+def test_scoring_goes_on_where_it_stopped(spark, sf001, tmp_path):
+    folder = str(tmp_path / "requests")
+    first = streams.score_stream(spark, sf001, folder).count()
+    again = streams.score_stream(spark, sf001, folder)
+    assert again.count() == first == again.select("request_id", "instance").distinct().count() > 0
