@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from prepkit.operators.ordering import with_position
 from prepkit.session import cut_lineage
 
 START, SEP, END = "<s>", "<sep>", "</s>"
@@ -58,6 +59,35 @@ def linked_table(pairs: DataFrame) -> DataFrame:
     return counts.withColumn("prob", F.col("n") / F.sum("n").over(Window.partitionBy("context")))
 
 
+def ranked_tokens(table: DataFrame) -> DataFrame:
+    """context, token, rank, prob: the tokens that can follow each context in a line, most frequent first.
+
+    Ties go to the smaller token.  Ranks come from global positions, so a context that
+    nearly every word follows is still sorted by many tasks.
+    """
+    placed = with_position(table.filter(F.col("token") != SEP), [F.col("context"), F.col("n").desc(), F.col("token")], "place")
+    first = placed.groupBy("context").agg(F.min("place").alias("first"))
+    return placed.join(first, "context").select("context", "token", (F.col("place") - F.col("first") + 1).cast("int").alias("rank"), "prob")
+
+
+def score_targets(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Each pair's target words and end mark with the model's best token, and the true token's rank and probability.
+
+    ``pairs`` has one row per (book_id, line_no).  The context is the token before, and
+    ``<sep>`` for the first.  Rank is NULL and probability 0 for a token never seen after its context.
+    """
+    grams = adjacent(F.concat(F.array(F.lit(SEP)), words(F.col("targets")), F.array(F.lit(END))))
+    places = pairs.select("book_id", "line_no", F.posexplode(grams).alias("place", "g")).select(
+        "book_id", "line_no", "place", "g.context", "g.token")
+    ranked = cut_lineage(ranked_tokens(table))
+    best = ranked.filter(F.col("rank") == 1).select("context", F.col("token").alias("best"))
+    scored = places.join(ranked, ["context", "token"], "left").join(best, "context", "left")
+    line = F.array_sort(F.collect_list(F.struct("place", "token", "best", "rank", F.coalesce("prob", F.lit(0.0)).alias("prob"))))
+    return scored.groupBy("book_id", "line_no").agg(line.alias("line")).select(
+        "book_id", "line_no", F.col("line.token").alias("target_tokens"), F.col("line.best").alias("predicted_tokens"),
+        F.col("line.rank").alias("target_rank"), F.col("line.prob").alias("target_prob"))
+
+
 def pruned(table: DataFrame, width: int) -> DataFrame:
     """The ``width`` most probable tokens of every context (ties by token)."""
     rank = F.row_number().over(Window.partitionBy("context").orderBy(F.col("prob").desc(), F.col("token")))

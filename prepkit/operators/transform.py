@@ -11,9 +11,10 @@ folder; ``load`` needs nothing else.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,7 @@ RAW_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
 ])
 
+
 def with_differences(df: DataFrame) -> DataFrame:
     """Add raw latdiff = pickuplat - dropofflat and londiff = pickuplon - dropofflon."""
     return (df.withColumn("latdiff", F.col("pickuplat") - F.col("dropofflat"))
@@ -55,25 +57,25 @@ class FittedTripTransform:
 
     def apply(self, df: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
         """Replay the statistics on rows with the raw columns; nothing is re-fitted."""
-        d = with_differences(df)
-        lat, lon = F.col("latdiff"), F.col("londiff")
-        cols = [F.col(c) for c in passthrough]
         fare = F.col("fare_amount") if "fare_amount" in df.columns else F.lit(None).cast("double")
         key = F.col("key") if "key" in df.columns else F.lit(None).cast("string")
-        cols += [
-            fare.cast("double").alias("fare_amount"),
-            vocabulary_id(F.col("dayofweek"), self.vocabulary).alias("dayofweek"),
-            F.col("hourofday").cast("bigint").alias("hourofday"),
+        features = self.features(F.col)
+        return df.select(*passthrough, fare.cast("double").alias("fare_amount"), *features[:7], key.alias("key"),
+                         *features[7:])
+
+    def features(self, field: Callable[[str], Column]) -> list[Column]:
+        """The ten features from raw fields: columns of a table, or fields of a struct inside an array."""
+        lat, lon = field("pickuplat") - field("dropofflat"), field("pickuplon") - field("dropofflon")
+        raw = {c: field(c) for c in SCALED_FEATURES[:4]} | {"latdiff": lat, "londiff": lon}
+        unit = [scaled(x, *self.ranges[c][:2]).alias(c) for c, x in raw.items()]
+        return [
+            vocabulary_id(field("dayofweek"), self.vocabulary).alias("dayofweek"),
+            field("hourofday").cast("bigint").alias("hourofday"),
+            *unit[:4],
+            field("passengers").cast("double").alias("passengers"),
+            *unit[4:],
+            F.sqrt(lat * lat + lon * lon).alias("euclidean"),
         ]
-        for c in SCALED_FEATURES[:4]:
-            low, high, _ = self.ranges[c]
-            cols.append(scaled(F.col(c), low, high).alias(c))
-        cols += [F.col("passengers").cast("double").alias("passengers"), key.alias("key")]
-        for c in SCALED_FEATURES[4:]:
-            low, high, _ = self.ranges[c]
-            cols.append(scaled(F.col(c), low, high).alias(c))
-        cols.append(F.sqrt(lat * lat + lon * lon).alias("euclidean"))
-        return d.select(*cols)
 
     def ranges_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(f, float(lo) if lo is not None else None, float(hi) if hi is not None else None, int(n))

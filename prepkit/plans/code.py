@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prepkit.operators import ordering
 from prepkit.operators import sourcetext as st
 from prepkit.session import cut_lineage, job_dir, table
+from prepkit.sources.files import read_files
 
 JAVA_SOURCES = "*/src/main/java/**/*.java"
 
@@ -74,14 +75,35 @@ def popular_packages(spark: SparkSession, data_dir: str, glob: str = JAVA_SOURCE
                      k: int = 5, output: str | None = None) -> DataFrame:
     """The k most imported prefixes of the files matching a glob, written as ranked `prefix,n` lines."""
     lines = st.file_lines(_files(spark, data_dir, glob), keep=("file_id",))
-    counts = st.count_prefixes(st.explode_prefixes(st.extract_imports(lines, keyword)))
+    return rank_packages(lines, keyword, k, output or job_dir(spark, "popular_packages"))
+
+
+def rank_packages(lines: DataFrame, keyword: str, k: int, path: str) -> DataFrame:
+    """The k most imported prefixes of the given lines; writes them to ``path`` as ranked `prefix,n` lines."""
+    counts = st.count_prefixes(st.explode_prefixes(st.extract_imports(lines, keyword), keep=()))
     ranked = cut_lineage(ordering.top_rows(counts, st.ranked_order(), k).select("rank", "prefix", "n"))
     (ranked.repartition(1).sortWithinPartitions("rank")
      .select(F.concat_ws(",", "prefix", F.col("n").cast("string")).alias("value"))
-     .write.mode("errorifexists").text(output or job_dir(spark, "popular_packages")))
+     .write.mode("errorifexists").text(path))
     return ranked
 
 
+def search_source_folder(spark: SparkSession, folder: str, glob: str = "*.java", term: str = "import",
+                         keyword: str = "import", k: int = 5, output: str | None = None) -> DataFrame:
+    """Lines starting with a term in the files of a folder, and the packages that those files import most.
+
+    Writes the lines as text below ``{output}/lines`` and the k top prefixes as ranked
+    `prefix,n` lines below ``{output}/packages``; the files are read once for both.
+    """
+    base = output or job_dir(spark, "source_folder")
+    lines = st.file_lines(read_files(spark, f"{folder.rstrip('/')}/{glob}"), keep=("name",))
+    wanted = cut_lineage(lines.filter(st.starts_with(F.col("line"), term) | st.starts_with(F.col("line"), keyword)))
+    kept = wanted.filter(st.starts_with(F.col("line"), term)).select(F.col("name").alias("file"), "line_no", "line")
+    kept.select("line").write.mode("errorifexists").text(f"{base}/lines")
+    rank_packages(wanted.drop("name"), keyword, k, f"{base}/packages")
+    return kept
+
+
 def write_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All prefix counts as one text file of `prefix,n` lines (n descending), read back with line numbers."""
     path = output or job_dir(spark, "prefix_counts")

@@ -7,7 +7,7 @@ and streams alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import DAY_NAMES
@@ -161,3 +161,25 @@ def apply_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fitted.apply(instances.drop("missing", "parse_ok"), ("request_id", "instance"))
     return out.select("request_id", "instance", "dayofweek", "hourofday", "pickuplon", "pickuplat",
                       "dropofflon", "dropofflat", "passengers", "key", "latdiff", "londiff", "euclidean")
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request field: instances, missing values, and values outside what the train trips hold.
+
+    A day name is outside when no train trip has exactly that text, any other value when
+    it is below the smallest or above the largest train value.
+    """
+    train = split_feature_rows(spark, data_dir).filter(F.col("split") == "train")
+    names = [name for name, _ in rq.INSTANCE_FIELDS]
+    ranges = feat.fit_ranges(train, [n for n in names if n != "dayofweek"])
+    days = [r[0] for r in train.select("dayofweek").distinct().collect()]  # at most seven names
+
+    def counts(name: str) -> Column:
+        value = F.col(name)
+        covered = value.isin(days) if name == "dayofweek" else value.between(*ranges[name][:2])
+        return F.struct(F.lit(name).alias("feature"), F.count(F.lit(1)).alias("instances"),
+                        F.count_if(value.isNull()).alias("missing"),
+                        F.count_if(value.isNotNull() & ~F.coalesce(covered, F.lit(False))).alias("outside"))
+
+    instances = read_json_instances(spark, data_dir).filter(F.col("instance").isNotNull())
+    return instances.agg(F.array(*map(counts, names)).alias("fields")).select(F.inline("fields"))

@@ -27,6 +27,25 @@ def fit_next_line_model(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.parquet(path).select("context", "token", "n", "prob")
 
 
+def score_held_out_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Held-out pairs scored word by word under the next-line model of the train pairs.
+
+    Writes the scores, and beside them a report of accuracy, top-5 accuracy and the share of
+    lines whose every word is the model's first choice.
+    """
+    base = output or job_dir(spark, "held_out_lines")
+    pairs = cut_lineage(line_pair_rows(spark, data_dir))
+    model = ngram.bigram_table(pairs.filter(F.col("split") == "train"))
+    ngram.score_targets(pairs.filter(F.col("split") != "train"), model).write.parquet(f"{base}/scores")
+    scores = spark.read.parquet(f"{base}/scores")
+    hits = {k: F.size(F.filter("target_rank", lambda r: r <= k)) for k in (1, 5)}
+    positions = F.size("target_rank")
+    (scores.agg((F.sum(hits[1]) / F.sum(positions)).alias("accuracy"), (F.sum(hits[5]) / F.sum(positions)).alias("accuracy_top5"),
+                F.avg((hits[1] == positions).cast("int")).alias("accuracy_per_sequence"))
+     .coalesce(1).write.parquet(f"{base}/report"))
+    return scores
+
+
 def complete_lines(spark: SparkSession, data_dir: str, width: int = 4, alpha: float = 0.6,
                    max_len: int = 24) -> DataFrame:
     """The most likely next line of every prompt by beam search over the next-line model."""
@@ -106,8 +125,12 @@ def draw_trials(n: int, seed: int = 1) -> list[dict]:
 
 
 def held_out_log_likelihood(train_grams: DataFrame, eval_grams: DataFrame, trial: dict) -> float:
-    """Mean log-probability per eval token under the smoothed, interpolated model of a trial."""
-    unigrams = train_grams.groupBy("token").agg(F.count(F.lit(1)).alias("u"))
+    """Mean log-probability per eval token under the smoothed, interpolated model of a trial.
+
+    Both tables hold each (context, token) once with its count ``n``, so the joins never see
+    the many repeats of a frequent word.
+    """
+    unigrams = train_grams.groupBy("token").agg(F.sum("n").alias("u"))
     vocab = unigrams.filter(F.col("u") >= trial["min_count"])
     v = vocab.count() + 1
     total = vocab.agg(F.sum("u")).first()[0] or 0
@@ -118,13 +141,13 @@ def held_out_log_likelihood(train_grams: DataFrame, eval_grams: DataFrame, trial
         p = p_uni
         scored = known
     else:
-        bigrams = train_grams.groupBy("context", "token").agg(F.count(F.lit(1)).alias("b"))
-        ctx = train_grams.groupBy("context").agg(F.count(F.lit(1)).alias("c"))
+        bigrams = train_grams.select("context", "token", F.col("n").alias("b"))
+        ctx = train_grams.groupBy("context").agg(F.sum("n").alias("c"))
         scored = known.join(bigrams, ["context", "token"], "left").join(ctx, "context", "left")
         p_bi = (F.coalesce(F.col("b"), F.lit(0)) + F.lit(alpha) * p_uni) / (F.coalesce(F.col("c"), F.lit(0))
                                                                              + F.lit(alpha))
         p = F.lit(1 - lam) * p_bi + F.lit(lam) * p_uni
-    return float(scored.agg(F.avg(F.log(p))).first()[0])
+    return float(scored.agg(F.sum(F.col("n") * F.log(p)) / F.sum("n")).first()[0])
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str, trials: int = 8, seed: int = 1,
@@ -137,8 +160,8 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, trials: int = 8, se
     seq = ngram.pair_sequence(F.col("inputs"), F.col("targets"))
     grams = pairs.select("split", F.explode(ngram.adjacent(seq)).alias("g")).select(
         "split", "g.context", "g.token")
-    grams = cut_lineage(grams)
-    train, held = grams.filter(F.col("split") == "train"), grams.filter(F.col("split") == "eval")
+    grams = cut_lineage(grams.groupBy("split", "context", "token").agg(F.count(F.lit(1)).alias("n")))
+    train, held = (grams.filter(F.col("split") == split).drop("split") for split in ("train", "eval"))
     drawn = draw_trials(trials, seed)
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_trials, len(drawn)))) as pool:
         scores = list(pool.map(lambda t: held_out_log_likelihood(train, held, t), drawn))

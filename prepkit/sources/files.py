@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 
 def read_files(spark: SparkSession, glob: str) -> DataFrame:
-    """file_id, path, content of every file matching ``glob`` (Hadoop glob syntax).
+    """file_id, path, name (without folders), content of every file matching ``glob`` (Hadoop glob syntax).
 
     Each file is read whole, so line numbers can be assigned inside the file by
     ``sourcetext.file_lines``; file_id is a stable hash of the path.
     """
     files = spark.read.text(glob, wholetext=True)
     path = F.col("_metadata.file_path")
-    return files.select(F.xxhash64(path).alias("file_id"), path.alias("path"), F.col("value").alias("content"))
+    # Spark gives names in URL form, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(F.xxhash64(path).alias("file_id"), path.alias("path"),
+                        name.alias("name"), F.col("value").alias("content"))

@@ -8,13 +8,16 @@ file sink commits each micro-batch exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from prepkit.operators.transform import FittedTripTransform
 from prepkit.operators.trips import validated_rows
-from prepkit.operators.wide_deep import WideDeepModel
+from prepkit.operators.wide_deep import WideDeepModel, score_lists
 from prepkit.sources import requests as rq
 
+# Decimals of answered fares: the last bits of a prediction depend on the batch it is computed in.
+FARE_DIGITS = 6
+
 
 def _run(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
          files_per_trigger: int | None = None) -> None:
@@ -50,8 +53,24 @@ def score_requests_stream(spark: SparkSession, source: str, schema, model: WideD
     _run(scored.select("request_id", "instance", "received_at", "predicted_fare"), output, checkpoint)
 
 
+def answer_requests_stream(spark: SparkSession, source: str, schema, model: WideDeepModel,
+                           fitted: FittedTripTransform, output: str, checkpoint: str,
+                           files_per_trigger: int | None = None) -> None:
+    """Answer requests arriving as Parquet files below ``source``: one row each, with a list of fares.
+
+    A request's instances stay together in its row, so answering needs no grouping and no state.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    features = F.transform(rq.typed_instances(F.col("body")),
+                           lambda x: F.when(x.isNotNull(), F.struct(*fitted.features(lambda c: x[c]))))
+    requests = reader.parquet(source).select("request_id", "received_at", features.alias("features"))
+    scored = score_lists(requests, "features", model, ["request_id", "received_at"], "fares")
+    fares = F.transform("fares", lambda fare: F.when(~F.isnan(fare), F.round(fare, FARE_DIGITS)))
+    _run(scored.select("request_id", "received_at", fares.alias("predictions")), output, checkpoint)
+
+
 def read_sink(spark: SparkSession, output: str, schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(output)
-
-
