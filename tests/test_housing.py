@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from prepkit.operators import stats
 from prepkit.operators.linear import LinearDesign, fit_least_squares
 from prepkit.plans import housing as q
 from prepkit.plans import housing_sql as sql
@@ -26,9 +28,8 @@ def test_matches_expected_sql(spark, sf001, query, expected_sql):
 
 
 def test_quartiles_interpolate(spark):
-    from prepkit.operators.stats import profile
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (8.0,), (None,)], "x double")
-    row = profile(df, ["x"]).collect()[0]
+    row = stats.profile(df, ["x"]).collect()[0]
     assert (row["count"], row["p25"], row["p50"], row["p75"]) == (4, 1.75, 3.0, 5.0)
 
 
@@ -85,3 +86,20 @@ def test_housing_model_reports_both_splits(spark, sf001):
     out = {r["split"]: r for r in q.housing_model(spark, sf001).collect()}
     assert set(out) == {"train", "eval"}
     assert all(r["n"] > 0 and np.isfinite(r["rmse"]) for r in out.values())
+
+
+def test_exact_quartiles_with_ties_gaps_and_short_columns(spark):
+    rng = np.random.default_rng(4)
+    columns = {"ties": rng.integers(0, 3, 5000).astype(float), "spread": rng.normal(size=5000), "same": np.full(5000, 7.0),
+               "short": np.where(np.arange(5000) < 4, 2.0 ** np.arange(5000).clip(0, 9), np.nan), "none": np.full(5000, np.nan)}
+    df = spark.createDataFrame(pd.DataFrame(columns))
+    got = {r["column"]: [r["p25"], r["p50"], r["p75"]] for r in stats.profile(df, list(columns)).collect()}
+    for name, values in columns.items():
+        known = values[~np.isnan(values)]
+        assert got[name] == (pytest.approx(list(np.quantile(known, [0.25, 0.5, 0.75])), rel=1e-12) if len(known) else [None] * 3)
+    assert got["short"] == [1.75, 3.0, 5.0]
+
+
+def test_quartiles_missed_by_a_bracket_are_reported_as_missing(spark):
+    df = spark.range(1000).select(F.col("id").cast("double").alias("x"))
+    assert stats._values_at_ranks(df, ["x"], {"x": 1000}, {"x": [(0.0, 1.0), (499.0, 500.0), (900.0, 901.0)]}) == {("x", 499): 499.0, ("x", 500): 500.0}
