@@ -64,7 +64,8 @@ def decode_prompts(spark: SparkSession, data_dir: str, output: str | None = None
     path = output or job_dir(spark, "decoded_prompts")
     rows.repartition("set_name").sortWithinPartitions("set_name", "line_no") \
         .select("set_name", "prompt", "completion") \
-        .write.mode("errorifexists").option("sep", "\t").partitionBy("set_name").csv(path)
+        .write.mode("errorifexists").options(sep="\t", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False) \
+        .partitionBy("set_name").csv(path)
     return rows
 
 
