@@ -98,7 +98,8 @@ class Matcher:
             for i, end_in_item in places:
                 start = last + 1 - end_in_item
                 pattern = self.patterns[i]
-                if start < covered[i] or (i, start) in tried:
+                # Missing characters before the piece put its start up to a budget too early.
+                if start + pattern.budget < covered[i] or (i, start) in tried:
                     continue
                 tried.add((i, start))
                 first = max(0, start - pattern.budget, covered[i])

@@ -108,6 +108,16 @@ def test_benchmark_items_with_edits(documents, spark):
     assert decontamination.find_items(docs, table.filter("false")).count() == 0
 
 
+def test_benchmark_items_without_their_first_characters(documents, spark):
+    item = "The quick brown fox jumps over the lazy dog, and then it sleeps under the old oak until noon."
+    rows = [item[1:], item[4:], item + item[2:], item[5:] + item[5:] + " end", item[9:]]
+    docs, table = documents(rows), spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = sorted((r.doc_id, r.start, r.end, r.distance) for r in decontamination.find_items(docs, table).collect())
+    n = len(item)
+    assert found == [(0, 0, n - 1, 1), (1, 0, n - 4, 4), (2, 0, n, 0), (2, n, 2 * n - 2, 2), (3, 0, n - 5, 5), (3, n - 5, 2 * n - 10, 5)]
+    assert [r.doc_id for r in decontamination.without_items(docs, table).collect()] == [4]
+
+
 def test_neighbours_recall_and_order(spark, sf001):
     table = {r.vec_id: np.array(r.embedding, float) for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()}
     ids, matrix = np.array(list(table)), np.array(list(table.values()))
