@@ -7,6 +7,7 @@ hit is compared with the whole item by Myers' bit-parallel edit distance.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
@@ -19,8 +20,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Edits allowed for each character of an item.
 ERROR_SHARE = 0.08
-# Shorter items are no evidence: a document can hold them by chance.
-LEAST_CHARACTERS = 32
+# Shorter items are searched without edits, between word boundaries, and only if they have so many words:
+# a document can hold fewer by chance.
+LEAST_CHARACTERS, LEAST_WORDS = 32, 3
+# Characters of scripts without blanks between words: Thai, Lao, Burmese, Khmer, kana and Han.  Two count as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+WORD = rf"[{UNSPACED}]{{2}}|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
+JOINED = re.compile(rf"[^\W{UNSPACED}]{{2}}")
 # Items are searched in blocks of at most about so many characters, each its own broadcast and scan.
 BLOCK_CHARACTERS = 16_000_000
 
@@ -41,7 +47,8 @@ class Pattern:
 
     def __init__(self, item_id, text: str, error_share: float):
         self.item_id, self.text = item_id, text
-        self.budget = int(len(text) * error_share)
+        self.is_short = len(text) < LEAST_CHARACTERS
+        self.budget = 0 if self.is_short else int(len(text) * error_share)
         self.masks: dict[str, int] = defaultdict(int)
         for i, character in enumerate(text):
             self.masks[character] |= 1 << i
@@ -77,7 +84,7 @@ class Matcher:
     """Finds all items of one block in a text."""
 
     def __init__(self, items, error_share: float):
-        self.patterns = [Pattern(item_id, folded(text), error_share) for item_id, text in items]
+        self.patterns = [Pattern(item_id, folded(text if len(text) >= LEAST_CHARACTERS else text.strip()), error_share) for item_id, text in items]
         self.backwards = [Pattern(p.item_id, p.text[::-1], error_share) for p in self.patterns]
         places = defaultdict(list)
         for i, pattern in enumerate(self.patterns):
@@ -102,6 +109,8 @@ class Matcher:
                 if start + pattern.budget < covered[i] or (i, start) in tried:
                     continue
                 tried.add((i, start))
+                if pattern.is_short and any(JOINED.fullmatch(text[max(0, at - 1):at + 1]) for at in (start, last + 1)):
+                    continue
                 first = max(0, start - pattern.budget, covered[i])
                 window = text[first:start + len(pattern.text) + pattern.budget]
                 distance, end = pattern.best_end(window)
@@ -114,10 +123,11 @@ class Matcher:
 
 def _blocks(items: DataFrame) -> list[list[tuple]]:
     """Items with enough text, in blocks that are each small enough to broadcast."""
-    long = items.select("item_id", F.col("text").cast("string").alias("text")).filter(F.length("text") >= LEAST_CHARACTERS).distinct()
-    n = ceil((long.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARACTERS)
+    is_enough = (F.length("text") >= LEAST_CHARACTERS) | (F.regexp_count("text", F.lit(WORD)) >= LEAST_WORDS)
+    enough = items.select("item_id", F.col("text").cast("string").alias("text")).filter(is_enough).distinct()
+    n = ceil((enough.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARACTERS)
     part = F.pmod(F.xxhash64("text"), F.lit(max(1, n)))
-    return [[tuple(r) for r in long.filter(part == i).orderBy("item_id", "text").collect()] for i in range(n)]
+    return [[tuple(r) for r in enough.filter(part == i).orderBy("item_id", "text").collect()] for i in range(n)]
 
 
 def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
@@ -125,8 +135,9 @@ def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
 
     ``docs`` has doc_id and text, ``items`` item_id and text.  An occurrence differs
     by at most ``error_share`` edits for each character of the item; case and the kind
-    of white space don't count.  Items that are null or shorter than 32 characters are
-    ignored, null texts hold nothing, repeated rows repeat in the result.
+    of white space don't count.  Items under 32 characters must occur as they are and as
+    whole words; those of fewer than three words and null items are ignored.  Null texts
+    hold nothing, repeated rows repeat in the result.
     """
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, "
               "start bigint, end bigint, distance int")

@@ -118,6 +118,14 @@ def test_benchmark_items_without_their_first_characters(documents, spark):
     assert [r.doc_id for r in decontamination.without_items(docs, table).collect()] == [4]
 
 
+def test_short_benchmark_items_as_whole_words(documents, spark):
+    items = spark.createDataFrame([(1, "Who was Plato?"), (2, "is it so"), (3, "Plato"), (4, "谁是柏拉图吗"), (5, "\u4f60\u597d")], "item_id bigint, text string")
+    docs = documents(["who was\tplato? A thinker. Who was Plato?", "this it so", "is it sound", "Is it so", "who was plate? Plato", "请问谁是柏拉图吗？是", "\u4f60\u597d"])
+    found = sorted((r.doc_id, r.item_id, r.start, r.end, r.distance) for r in decontamination.find_items(docs, items).collect())
+    assert found == [(0, 1, 0, 14, 0), (0, 1, 26, 40, 0), (3, 2, 0, 8, 0), (5, 4, 2, 8, 0)]
+    assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [1, 2, 4, 6]
+
+
 def test_neighbours_recall_and_order(spark, sf001):
     table = {r.vec_id: np.array(r.embedding, float) for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()}
     ids, matrix = np.array(list(table)), np.array(list(table.values()))
