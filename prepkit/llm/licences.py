@@ -25,8 +25,8 @@ EQUIVALENTS = [
     (r"^(licensed under .*?) (license|public license)$", "$1"),
     (r"^(licensed under .*?) license (?=\d)", "$1 "),
 ]
-# Every known text holds one of these; only text that does is normalised.
-MARKERS = ("licen", "permission", "redistribution")
+# Every spelling of a text or notice listed in this package holds one of these; other text need not be normalised.
+MARKERS = ("licen", "under", "permission", "redistribution")
 
 
 def canonical(text: Column) -> Column:
@@ -56,7 +56,7 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     (digest, licence) defaults to the licences listed in this package.  Null and empty
     texts hold none; repeated rows repeat in the result; other columns are ignored.
     """
-    marked = " OR ".join(f"contains(lower({{0}}), '{marker}')" for marker in MARKERS)
+    marked = "true" if known is not None else " OR ".join(f"contains(lower({{0}}), '{marker}')" for marker in MARKERS)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter(marked.format("text"))
     paragraphs = r"split(trim(BOTH '\n' FROM text), '\n[ \t\r]*\n\s*')"
     units = texts.select("doc_id", F.expr(f"""inline(concat(

@@ -78,6 +78,19 @@ def test_licences_in_other_spellings(documents):
     assert licences.find_licences(documents(["x"]).filter("false")).count() == 0
 
 
+def test_licence_notices_with_every_verb_and_name(documents):
+    verbs = ["Licensed", "Released", "Distributed", "Published", "Made available", "Available", "This work is provided"]
+    notices = [(f"{verb}{blank}under {name}.", licence) for verb, blank in zip(verbs, " \t " * 3) for licence, names in licences.NAMES.items() for name in names]
+    found = licences.find_licences(documents([text for text, _ in notices])).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, licence) for i, (_, licence) in enumerate(notices)]
+
+
+def test_licences_of_a_table_of_ones_own(documents):
+    docs = documents(["Do as you like!", "Do as I like!"])
+    known = docs.filter("doc_id = 0").select(F.sha2(licences.canonical(F.col("text")), 256).alias("digest"), F.lit("own").alias("licence"))
+    assert [(r.doc_id, r.licence) for r in licences.find_licences(docs, known).collect()] == [(0, "own")]
+
+
 def edit_distance_anywhere(item, text):
     """Least edits between ``item`` and any substring of ``text``."""
     row = [0] * (len(text) + 1)
