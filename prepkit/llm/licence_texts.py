@@ -1,4 +1,4 @@
-"""Texts of common short licences, without titles and copyright lines, and the names used in notices."""
+"""Texts of common short licences without copyright lines, their titles, digests of long ones, and the names used in notices."""
 
 _MIT = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -60,6 +60,39 @@ TEXTS = {
     "BSD-3-Clause": f"{_BSD_CONDITIONS}\n\n{_BSD_ENDORSEMENT}\n\n{_BSD_DISCLAIMER}",
 }
 
+# Title lines that files of these licences begin with.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD 0-Clause License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+
+# Digests of the canonical form of long licences: of the whole file and, where it goes on after them, of
+# all up to "END OF TERMS AND CONDITIONS".
+DIGESTS = {
+    "Apache-2.0": ["b0aeaec8ee978243aacf69ca821195d80ac33457eaf2fddd7e74ac8f27019342",
+        "06e7844d55703340537212e8748eb152e3d3786c9ed24d7c396a8343b12cf44d"],
+    "Artistic-1.0-Perl": ["3167403b592631df630b80993cd370b8efd2efc4ba9652d23a78965feb948433"],
+    "CC0-1.0": ["a7bed473f9b907143e2aea7eae307ce91a6ff6898f380464b7096676ec52d79d"],
+    "GFDL-1.2-only": ["2a3ae6b72d3bcbedb15839907dc00813a2376681d898d8c917462f6eb7edfa1e"],
+    "GFDL-1.3-only": ["87bbf5927e6e6d155e6c5bee7d87f5eab2ee0807c5102bfd305c9eaef0988b2e"],
+    "GPL-1.0-only": ["8f898d2ae7d558ce2c32f22e4f805edbd031aac0e284b7114be2701b1ed490fb",
+        "b9417a714b87bc935bad2239a0e0b775067ba3ecc41496f8d15dc7bf7bb08940"],
+    "GPL-2.0-only": ["20003443a99bb7b4823e54367e4c9b12dc9478dea4eda083b9685c61c1e5cdc3",
+        "1be8a7ee203e430d716f4420192d9908a7c703e7c7aeac3ecaf9190b89a9105a"],
+    "GPL-3.0-only": ["59e56187a963a4b25794b6b3379987f90b7f9f76cfbeb29ed3ca7fc5276316de",
+        "78ec1656bb352476cab97f46599bc490da74b3c49eb47a271d73620325c4af66"],
+    "LGPL-2.0-only": ["e9146b25bbf7e5b0662bfd0dc2eca4968edea7c8055f217e2963f453b34d5ff5",
+        "b680b0753a64504577c33465eb2221c7a142d2ef1b3de6668cb914da6b2e6699"],
+    "LGPL-2.1-only": ["78989b227efeb462e9b8620fadacf147c00c20c7cbe8267c3520ab0c99fc91e7",
+        "e60d1d646184d3721ac4d71511e3d1aa4158f105055927aa8dfcf7baf67d8d1b"],
+    "LGPL-3.0-only": ["c8f34e56d44629392415cee3cff8b69452c95915dfd403ed49f54ffae16da7fb"],
+    "MPL-1.1": ["f18c6f9221b6d4cc6106ad8d2095d9df03f3f1887894d8e61208bfa6fe1e8b4a"],
+    "MPL-2.0": ["b4daaf15841d38759f00936b4da54ff062d7ac4014a253447437db0d112ac3f4"],
+}
+
 # Names that notices use, by SPDX identifier.
 NAMES = {
     "MIT": ["MIT", "the MIT License"],

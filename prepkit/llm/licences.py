@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.llm.licence_texts import NAMES, TEXTS
+from prepkit.llm.licence_texts import DIGESTS, NAMES, TEXTS, TITLES
 
-COPYRIGHT_LINES = r"(?im)^[\s*#/;-]*(copyright\b|\(c\)|©|all rights reserved).*$"
+# Words that follow "copyright" inside a licence, where a line may happen to begin with it.
+TERMS = (r"(licen[cs]e|notice|holders?|owners?|laws?|interest|statement|disclaimer|permission|"
+         r"on|and|or|in|treaty|status|resulting|doctrine|to)")
+COPYRIGHT_LINES = rf"(?im)^[\s*#/;-]*(copyright\b(?!\s+{TERMS}\b|[,.;])|\(c\)|©|all rights reserved).*$"
 # Patterns over lower-case words, and what they are replaced by.
 EQUIVALENTS = [
+    (r"\bhttps\b", "http"),
     (r"\blicence", "license"),
     (r"\bsub license", "sublicense"),
     (r"\bnon commercial", "noncommercial"),
@@ -42,10 +46,12 @@ def _digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(digest, licence): full texts, and the notice "licensed under" with each name of a licence."""
+    """(digest, licence): full texts with and without title, and the notice "licensed under" with each name of a licence."""
     notices = [(licence, f"Licensed under {name}") for licence, names in NAMES.items() for name in names]
-    rows = spark.createDataFrame([*TEXTS.items(), *notices], "licence string, known string")
-    return rows.select(_digest(F.col("known")).alias("digest"), "licence").distinct()
+    titled = [(licence, f"{title}\n\n{TEXTS[licence]}") for licence, titles in TITLES.items() for title in titles]
+    rows = spark.createDataFrame([*TEXTS.items(), *titled, *notices], "licence string, known string")
+    long = spark.createDataFrame([(digest, licence) for licence, digests in DIGESTS.items() for digest in digests], "digest string, licence string")
+    return rows.select(_digest(F.col("known")).alias("digest"), "licence").unionByName(long).distinct()
 
 
 def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

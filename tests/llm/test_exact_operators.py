@@ -5,12 +5,16 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from prepkit.llm import decontamination, jobs, licences, line_dedup, neighbours, sharding
 
+LICENCE_FILES = Path("/usr/share/common-licenses")
+
 
 def plain_line_dedup(rows):
     seen, result = set(), {}
@@ -85,6 +89,24 @@ def test_licence_notices_with_every_verb_and_name(documents):
     assert sorted((r.doc_id, r.licence) for r in found) == [(i, licence) for i, (_, licence) in enumerate(notices)]
 
 
+def test_licence_files_with_titles(documents):
+    texts = licences.TEXTS
+    rows = [f"MIT License\n\nCopyright (c) 2020 Somebody\n\n{texts['MIT']}\n", f"The MIT License (MIT)\n\n{texts['MIT'].replace(' OR COPYRIGHT', ' OR' + chr(10) + 'COPYRIGHT')}",
+            f"ISC License\n\nCopyright 2020, Somebody\n\n{texts['ISC']}", f"BSD 3-Clause License\n\nCopyright (c) 2020, Somebody\nAll rights reserved.\n\n{texts['BSD-3-Clause']}"]
+    found = licences.find_licences(documents(rows)).filter("scope = 'text'").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(0, "MIT"), (1, "MIT"), (2, "ISC"), (3, "BSD-3-Clause")]
+
+
+@pytest.mark.skipif(not LICENCE_FILES.is_dir(), reason="this system has no folder of licence texts")
+def test_long_licence_files(documents):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = [(LICENCE_FILES / name).read_text(encoding="utf-8") for name in files]
+    end = "END OF TERMS AND CONDITIONS"
+    docs = documents([*texts, texts[0].split(end)[0] + end])
+    found = licences.find_licences(docs).filter("scope = 'text'").collect()
+    assert [r.licence for r in sorted(found, key=lambda r: r.doc_id)] == [*files.values(), "Apache-2.0"]
+
+
 def test_licences_of_a_table_of_ones_own(documents):
     docs = documents(["Do as you like!", "Do as I like!"])
     known = docs.filter("doc_id = 0").select(F.sha2(licences.canonical(F.col("text")), 256).alias("digest"), F.lit("own").alias("licence"))
