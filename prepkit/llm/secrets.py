@@ -60,15 +60,11 @@ def _transitions(text: str) -> np.ndarray:
     return np.bincount(codes[:-1] * STATES + codes[1:], minlength=STATES * STATES)
 
 
-def _is_mixed(run: str) -> bool:
-    return any(c.isdigit() for c in run) and any(c.isalpha() for c in run)
-
-
 def fit(docs: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character transition, random against ordinary, from all of ``docs`` (text).
 
     Strings that the patterns find are the random sample.  All other text is the ordinary
-    one, but for long runs that mix letters and digits: those are what is to be judged.
+    one, but for long runs with letters: those can be secrets of unknown form.
     """
 
     def counted(batches):
@@ -77,7 +73,7 @@ def fit(docs: DataFrame) -> np.ndarray:
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 values = " ".join(text[a:b] for a, b, kind in known_spans(text) if kind != "assign")
-                unclear = " ".join(run[0] for run in LONG_RUN.finditer(text) if _is_mixed(run[0]))
+                unclear = " ".join(run[0] for run in LONG_RUN.finditer(text) if any(c.isalpha() for c in run[0]))
                 totals += [np.maximum(_transitions(f" {text} ") - _transitions(f" {unclear} "), 0), _transitions(f" {values} ")]
         kinds, pairs = np.nonzero(totals)
         yield pa.RecordBatch.from_pydict({"random": kinds, "pair": pairs, "n": totals[kinds, pairs]})
@@ -96,11 +92,11 @@ def fit(docs: DataFrame) -> np.ndarray:
 
 
 def random_spans(text: str, known: list[tuple[int, int, str]], ratios: np.ndarray) -> list[tuple[int, int, str]]:
-    """Long identifiers with letters and digits, outside ``known`` spans, that look random."""
+    """Long runs outside ``known`` spans that look random, whatever characters they hold."""
     found = []
     for run in LONG_RUN.finditer(text):
         start, end = run.span()
-        if not _is_mixed(run[0]) or any(a < end and start < b for a, b, _ in known):
+        if any(a < end and start < b for a, b, _ in known):
             continue
         codes = CODES[np.frombuffer(run[0].encode(), np.uint8)]
         if ratios[codes[:-1], codes[1:] - 1].sum() > np.log(ORDINARY_ODDS):
