@@ -1,9 +1,10 @@
 """Language of a text: sparse multinomial logistic regression on TF-IDF character n-grams.
 
 Trained with follow-the-regularised-leader, whose elastic-net penalties leave most
-weights at zero.  Every partition learns from its own rows in one streaming pass and
-the learned weights are averaged, weighted by rows; a temperature fitted on rows that
-were kept out turns scores into probabilities.
+weights at zero.  Rows are spread at random, so that every partition meets all
+languages.  In each of a few rounds, partitions learn from their own rows in one
+streaming pass, starting from the row-weighted average of what all had learned before.
+A temperature fitted on rows that were kept out turns scores into probabilities.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prepkit.llm.storage import stored
+
 UNKNOWN = "und"
 SLOTS = 1 << 16
 NGRAMS = (1, 2, 3)
 # Characters hashed at a time, which bounds the memory for a very long text.
 BLOCK = 1 << 20
 STEP, SMOOTHING, L1, L2 = 0.5, 1.0, 0.02, 0.01
+ROUNDS = 3
 # One labelled row in so many fits the temperature.
 CALIBRATION_ONE_IN = 10
 TEMPERATURES = np.geomspace(0.02, 20, 91)
@@ -48,11 +52,13 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         kept = is_letter.copy()
         kept[1:] |= is_letter[:-1]
         framed = np.concatenate([[0], np.where(is_letter, block, 0)[kept], [0]]).astype(np.uint64)
+        blocks = []
         for n in NGRAMS:
             hashed = np.full(max(0, len(framed) - n + 1), n, np.uint64)
             for k in range(n):
                 hashed = (hashed ^ framed[k:len(framed) - n + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
-            total += np.bincount((hashed >> np.uint64(48)).astype(np.int64), minlength=SLOTS)
+            blocks.append(hashed >> np.uint64(48))
+        total += np.bincount(np.concatenate(blocks).astype(np.int64), minlength=SLOTS)
     slots = np.flatnonzero(total)
     return slots, total[slots]
 
@@ -105,11 +111,10 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 class _Learner:
-    """Follow-the-regularised-leader state of one partition."""
+    """Follow-the-regularised-leader state: of one partition, or the average of all."""
 
-    def __init__(self, languages: int):
-        self.pull = np.zeros((SLOTS, languages))
-        self.squares = np.zeros((SLOTS, languages))
+    def __init__(self, pull: np.ndarray, squares: np.ndarray):
+        self.pull, self.squares = pull, squares
 
     def weights(self, slots=slice(None)) -> np.ndarray:
         pull, roots = self.pull[slots], np.sqrt(self.squares[slots])
@@ -127,31 +132,48 @@ class _Learner:
         self.squares[slots] = after
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """``rows`` in random order over all partitions, stored; copies of a text part as well."""
+    spread = rows.select("text", "lang", F.xxhash64("text", F.monotonically_increasing_id()).alias("place"))
+    return stored(spread.repartition("place").sortWithinPartitions("place").drop("place"), "language-rows")
+
+
 def _learned_weights(rows: DataFrame, model: LanguageModel) -> np.ndarray:
-    """Row-weighted average of the weights that each partition learns."""
+    """Weights after all rounds over ``rows``, which must be spread."""
+    shape = SLOTS, len(model.languages)
+    average = _Learner(np.zeros(shape), np.zeros(shape))
+    for _ in range(ROUNDS):
+        average = _next_average(rows, model, average)
+    return average.weights()
+
+
+def _next_average(rows: DataFrame, model: LanguageModel, average: _Learner) -> _Learner:
+    """Row-weighted average of the states that partitions reach from ``average``, each in one pass over its rows."""
     index = {language: i for i, language in enumerate(model.languages)}
+    shared = rows.sparkSession.sparkContext.broadcast((model, average))
 
     def learned(batches):
-        learner, n = _Learner(len(index)), 0
+        model, average = shared.value
+        learner, n = _Learner(average.pull.copy(), average.squares.copy()), 0
         for batch in batches:
             for text, language in zip(batch.column("text"), batch.column("lang")):
                 slots, counts = ngram_counts(text.as_py())
                 if len(slots):
                     learner.learn(slots, model.vector(slots, counts), index[language.as_py()])
                     n += 1
-        weights = learner.weights() * n
-        slots, languages = np.nonzero(weights)
+        slots, languages = np.nonzero(learner.squares * n)
         yield pa.RecordBatch.from_pydict({"slot": np.append(slots, -1), "lang": np.append(languages, 0),
-                                          "weight": np.append(weights[slots, languages], float(n))})
+                                          "pull": np.append(learner.pull[slots, languages] * n, float(n)),
+                                          "squares": np.append(learner.squares[slots, languages] * n, float(n))})
 
-    sums = rows.mapInArrow(learned, "slot bigint, lang bigint, weight double").groupBy("slot", "lang").agg(F.sum("weight").alias("weight"))
-    weights, n = np.zeros((SLOTS, len(index))), 1.0
-    for row in sums.collect():
-        if row.slot < 0:
-            n = max(1.0, row.weight)
-        else:
-            weights[row.slot, row.lang] = row.weight
-    return weights / n
+    sums = (rows.mapInArrow(learned, "slot bigint, lang bigint, pull double, squares double").groupBy("slot", "lang")
+            .agg(F.sum("pull").alias("pull"), F.sum("squares").alias("squares")).toArrow())
+    slots, languages, pulls, squares = (sums.column(c).to_numpy() for c in ("slot", "lang", "pull", "squares"))
+    n, used = max(1.0, pulls[slots < 0].sum()), slots >= 0
+    result = _Learner(np.zeros_like(average.pull), np.zeros_like(average.squares))
+    result.pull[slots[used], languages[used]] = pulls[used] / n
+    result.squares[slots[used], languages[used]] = squares[used] / n
+    return result
 
 
 def _fitted_temperature(rows: DataFrame, model: LanguageModel) -> float:
@@ -180,7 +202,7 @@ def fit(docs: DataFrame) -> LanguageModel:
         frequencies = _document_frequencies(rows)
         model.idf = np.log((1 + frequencies.max()) / (1 + frequencies)) + 0.1
         kept_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)) == 0
-        model.weights = _learned_weights(rows.filter(~kept_out), model)
+        model.weights = _learned_weights(_spread(rows.filter(~kept_out)), model)
         model.temperature = _fitted_temperature(rows.filter(kept_out), model)
     return model
 
