@@ -56,14 +56,16 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0) -> DataFrame
     """(doc_id, size, text_crc32, shard, slot) of every row of ``docs`` (doc_id, text).
 
     ``size`` is the text's UTF-8 bytes plus one; a null text counts as empty.  Slots
-    number the rows of a shard from 0 without gaps.  Rows with equal or null ids share
-    a cell and are told apart by size and checksum; full repeats are interchangeable.
+    number the rows of a shard from 0 without gaps.  Id and checksum make up the key, so
+    rows with equal or null ids spread over the ring; full repeats share a cell and are
+    interchangeable.
     """
-    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - RING_BITS)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    checksum = F.crc32(text.cast("binary"))
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id", checksum), 64 - RING_BITS)
     counts = {r.cell: r["count"] for r in docs.groupBy(cell.alias("cell")).count().collect()}
     parts = docs.sparkSession.createDataFrame(plan(counts, shards, slack), "cell bigint, first bigint, past bigint, shard int, slot bigint")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), cell.alias("key_cell"))
+    rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), checksum.alias("text_crc32"), cell.alias("key_cell"))
     order = Window.partitionBy("key_cell").orderBy("doc_id", "size", "text_crc32")
     rows = rows.withColumn("place", F.row_number().over(order) - 1)
     met = rows.join(parts, (F.col("key_cell") == F.col("cell")) & (F.col("place") >= F.col("first")) & (F.col("place") < F.col("past")))

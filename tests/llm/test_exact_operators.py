@@ -58,6 +58,13 @@ def test_shards_are_balanced_and_gapless(documents):
     assert sharding.assign_shards(documents(["x"]).filter("false"), 16).count() == 0
 
 
+def test_rows_without_id_spread_over_cells(documents, monkeypatch):
+    seen, plan = {}, sharding.plan
+    monkeypatch.setattr(sharding, "plan", lambda counts, *rest: seen.update(counts) or plan(counts, *rest))
+    got = sharding.assign_shards(documents([(None, f"text {i}") for i in range(200)] + [(7, f"text {i}") for i in range(200)]), 16).collect()
+    assert len(got) == sum(seen.values()) == 400 and max(seen.values()) <= 4
+
+
 def test_one_more_shard_moves_few_keys():
     counts = {cell: 3 for cell in range(0, 1 << 16, 16)}
     total = sum(counts.values())
