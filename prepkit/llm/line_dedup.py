@@ -21,6 +21,11 @@ WINDOWS = """transform(sequence(0, size(filled) - 3), i -> struct(
     filled[i].at AS first, filled[i + 2].at AS last,
     xxhash64(filled[i].line, filled[i + 1].line, filled[i + 2].line) AS hash_a,
     xxhash64(filled[i + 2].line, 3, filled[i + 1].line, filled[i].line) AS hash_b))"""
+# A text of one or two such lines is one window if it has so many characters, which make it a passage.
+LEAST_CHARACTERS = 100
+IS_SHORT_PASSAGE = f"size(filled) IN (1, 2) AND aggregate(filled, 0, (n, l) -> n + length(l.line)) >= {LEAST_CHARACTERS}"
+WHOLE = """array(struct(filled[0].at AS first, element_at(filled, -1).at AS last,
+    xxhash64(size(filled), filled.line) AS hash_a, xxhash64(reverse(filled.line), size(filled)) AS hash_b))"""
 # Lines before, between and after the cut stretches.
 KEPT = f"""flatten(transform(sequence(0, size(cuts)), i -> slice({LINES},
     IF(i = 0, 0, cuts[i - 1].last + 1) + 1,
@@ -35,7 +40,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter("doc_id IS NOT NULL")
     windows = stored(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.expr(f"{FILLED} AS filled"))
-                     .filter("size(filled) >= 3").select("doc_id", "text_hash", F.expr(f"inline({WINDOWS})")), "line-windows")
+                     .filter(f"size(filled) >= 3 OR {IS_SHORT_PASSAGE}")
+                     .select("doc_id", "text_hash", F.expr(f"inline(IF(size(filled) >= 3, {WINDOWS}, {WHOLE}))")), "line-windows")
     place = F.struct("doc_id", "text_hash", "first")
     origins = windows.groupBy("hash_a", "hash_b").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).filter("latest > origin")
     later = windows.join(origins.drop("latest"), ["hash_a", "hash_b"]).filter(place > F.col("origin"))
@@ -51,8 +57,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated stretches of lines cut from ``text``, and ``removed_lines`` added.
 
     No row goes: a text made up of earlier passages becomes empty.  Texts of fewer
-    than three filled lines have no window and stay, as do null texts and the texts of
-    rows without an id.  Rows that repeat both id and text count as one document.
+    than three filled lines go if all of an earlier text is the same and has at least 100
+    characters.  Null texts and the texts of rows without an id stay.  Rows that repeat both id and text count as one document.
     Blank lines are skipped when windows are formed, and go when they lie in a cut.
     """
     cuts = (repeated_stretches(docs).groupBy("doc_id", "text_hash")

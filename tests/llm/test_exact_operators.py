@@ -48,6 +48,13 @@ def test_line_dedup_of_odd_rows(documents):
     assert line_dedup.without_repeated_lines(documents(["x"]).filter("false")).count() == 0
 
 
+def test_line_dedup_of_passages_on_one_or_two_lines(documents):
+    one, two = "many words " * 12, "many words " * 6 + "\n\n" + "more words " * 6
+    rows = [(1, one), (2, f" {one}"), (3, two), (4, two), (5, "short"), (6, "short"), (7, one + "end")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
+    assert got == {i: (text, 0) for i, text in rows} | {2: ("", 1), 4: ("", 3)}
+
+
 def test_shards_are_balanced_and_gapless(documents):
     rows = [(i, "é" * (i % 7)) for i in range(503)] + [(None, None), (None, None), (7, "again")]
     got = sharding.assign_shards(documents(rows).withColumn("cell", F.lit(1)).withColumn("shard", F.lit(1)), 16).collect()
