@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.llm import (bpe, decontamination, language, licences, line_dedup, neighbours, quality, secrets, sharding,
-                         simhash)
+from prepkit.llm import (bpe, decontamination, hard_negatives, language, licences, line_dedup, neighbours, pieces, quality, secrets,
+                         sharding, simhash, vector_codes)
 from prepkit.llm.storage import stored
 from prepkit.session import table
 
@@ -91,3 +91,24 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that make up a whole document, paragraph or line."""
     return licences.find_licences(table(spark, data_dir, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and its five best positives, the ten best rows of other labels at 30 to 90 percent of their score.
+
+    Every seventh row takes the next of the ten labels first, so that labels don't follow the vectors alone.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(table(spark, data_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def tokenize_into_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like ``tokenize_documents``, with the SentencePiece vocabulary."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return pieces.round_trip(table(spark, data_dir, "documents"), f.read(), with_ids=False, digests=True)
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every vector in 8 parts of 16 entries, the error of its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(table(spark, data_dir, "embeddings"))
+    return vector_codes.with_label_errors(coded).select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
