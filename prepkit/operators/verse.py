@@ -76,8 +76,8 @@ def cleaned_lines(lines: DataFrame) -> DataFrame:
                         .alias("cleaned"))
 
 
-def adjacent_pairs(cleaned: DataFrame) -> DataFrame:
-    """(previous, current) stripped texts of consecutive non-empty lines of the same book.
+def adjacent_pairs(cleaned: DataFrame, book: str = "book_id") -> DataFrame:
+    """(previous, current) stripped texts of consecutive non-empty lines of the same ``book``.
 
     Each non-empty line is emitted twice, as the target at its own line_no and
     as the input at line_no + 1; one aggregate on (book_id, line_no) then
@@ -85,16 +85,16 @@ def adjacent_pairs(cleaned: DataFrame) -> DataFrame:
     hash-partitioned on both keys, and a missing half (an empty line) leaves
     no pair.
     """
-    present = cleaned.select("book_id", "line_no", F.trim(F.col("cleaned")).alias("text")).filter(F.col("text") != "")
-    roles = present.select("book_id", F.explode(F.array(
+    present = cleaned.select(book, "line_no", F.trim(F.col("cleaned")).alias("text")).filter(F.col("text") != "")
+    roles = present.select(book, F.explode(F.array(
         F.struct(F.col("line_no").alias("line_no"), F.lit(False).alias("is_input"), F.col("text").alias("text")),
         F.struct((F.col("line_no") + 1).alias("line_no"), F.lit(True).alias("is_input"), F.col("text").alias("text")),
-    )).alias("r")).select("book_id", "r.line_no", "r.is_input", "r.text")
-    met = roles.groupBy("book_id", "line_no").agg(
+    )).alias("r")).select(book, "r.line_no", "r.is_input", "r.text")
+    met = roles.groupBy(book, "line_no").agg(
         F.max(F.when(F.col("is_input"), F.col("text"))).alias("inputs"),
         F.max(F.when(~F.col("is_input"), F.col("text"))).alias("targets"))
     return met.filter(F.col("inputs").isNotNull() & F.col("targets").isNotNull()).select(
-        "book_id", F.col("line_no").cast("int"), "inputs", "targets")
+        book, "line_no", "inputs", "targets")
 
 
 def shard_of(book_id: Column, line_no: Column) -> Column:

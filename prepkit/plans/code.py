@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prepkit.operators import ordering
 from prepkit.operators import sourcetext as st
 from prepkit.session import cut_lineage, job_dir, table
-from prepkit.sources.files import read_files
+from prepkit.sources.files import numbered_lines
 
 JAVA_SOURCES = "*/src/main/java/**/*.java"
 
@@ -96,7 +96,8 @@ def search_source_folder(spark: SparkSession, folder: str, glob: str = "*.java",
     `prefix,n` lines below ``{output}/packages``; the files are read once for both.
     """
     base = output or job_dir(spark, "source_folder")
-    lines = st.file_lines(read_files(spark, f"{folder.rstrip('/')}/{glob}"), keep=("name",))
+    lines = numbered_lines(spark, f"{folder.rstrip('/')}/{glob}").select(
+        "name", F.col("line_no").cast("int").alias("line_no"), F.regexp_replace("line", r"\r\z", "").alias("line"))
     wanted = cut_lineage(lines.filter(st.starts_with(F.col("line"), term) | st.starts_with(F.col("line"), keyword)))
     kept = wanted.filter(st.starts_with(F.col("line"), term)).select(F.col("name").alias("file"), "line_no", "line")
     kept.select("line").write.mode("errorifexists").text(f"{base}/lines")

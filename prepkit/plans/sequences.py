@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from prepkit.operators import ngram
 from prepkit.operators import subword as sw
+from prepkit.operators.smoothing import SmoothedModel
 from prepkit.plans.verse import line_pair_dataset, line_pair_rows, normalize_prompts
-from prepkit.session import cut_lineage, job_dir, table
+from prepkit.session import cut_lineage, job_dir, stored, table
 
 
 def train_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,21 @@ def score_held_out_lines(spark: SparkSession, data_dir: str, output: str | None
     return scores
 
 
+def smoothed_line_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Held-out pairs scored by a smoothed trigram model of the train pairs, which sees how the input line ends.
+
+    Saves the model's tables, the scores, and the mean log-probability per position over all held-out pairs.
+    """
+    base = output or job_dir(spark, "smoothed_line_model")
+    pairs = stored(line_pair_rows(spark, data_dir), "line-pairs")
+    model = SmoothedModel.fit(pairs.filter(F.col("split") == "train"), f"{base}/model")
+    model.score(pairs.filter(F.col("split") != "train")).write.parquet(f"{base}/scores")
+    scores = spark.read.parquet(f"{base}/scores")
+    report = scores.agg(F.sum("positions").alias("positions"), (F.sum("log_prob") / F.sum("positions")).alias("mean_log_prob"))
+    report.coalesce(1).write.parquet(f"{base}/report")
+    return scores
+
+
 def complete_lines(spark: SparkSession, data_dir: str, width: int = 4, alpha: float = 0.6,
                    max_len: int = 24) -> DataFrame:
     """The most likely next line of every prompt by beam search over the next-line model."""

@@ -7,13 +7,14 @@ the shared work area before returning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import DAY_NAMES, day_name, trip_key
+from prepkit.functions.columns import DAY_NAMES, day_name, fixed6, trip_key
 from prepkit.operators import features as feat
 from prepkit.operators import ordering
 from prepkit.operators import trips
+from prepkit.operators import vocabulary
 from prepkit.session import job_dir, table
 from prepkit.sources.query import DAILY_INCOME_QUERY, read_query as run_query
 
@@ -162,3 +163,30 @@ def assign_batches(spark: SparkSession, data_dir: str, size: int = 512, seed: in
     """Batches of one shuffled epoch: batch = (position - 1) div size."""
     ordered = shuffle_rows(spark, data_dir, seed, epoch)
     return ordering.assign_batches(ordered, size).select("batch", "position", "trip_id")
+
+
+# Digits cut from coordinates of six decimals: places are rectangles of 0.01 degrees.
+CUT_DIGITS = 4
+
+
+def encode_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ids of every trip's pickup place, dropoff place and route, by vocabularies of the train rows.
+
+    Ids run from 0 by falling number of train rows; places that no train row has get -1.
+    Saves each vocabulary with its counts, and encodes from the saved tables.
+    """
+    base = output or job_dir(spark, "encode_routes")
+
+    def place(*coordinates: str) -> Column:
+        texts = [fixed6(F.col(c)) for c in coordinates]
+        return F.concat_ws(" ", *[F.left(t, F.length(t) - CUT_DIGITS) for t in texts])
+
+    pickup, dropoff = place("pickuplon", "pickuplat"), place("dropofflon", "dropofflat")
+    rows = trip_dataset_rows(spark, data_dir).select(
+        "trip_id", "split", pickup.alias("pickup"), dropoff.alias("dropoff"), F.concat_ws(" ", pickup, dropoff).alias("route"))
+    encoded = rows
+    for category in ("pickup", "dropoff", "route"):
+        path = f"{base}/vocabularies/{category}"
+        feat.vocabulary_counts(rows.filter(F.col("split") == "train"), category).write.parquet(path)
+        encoded = vocabulary.encode(encoded, category, spark.read.parquet(path), f"{category}_id")
+    return encoded.select("trip_id", "split", "pickup_id", "dropoff_id", "route_id")

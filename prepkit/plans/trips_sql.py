@@ -151,3 +151,20 @@ FROM ({TRIP_DATASET_SQL}) d
 
 
 TRIP_BUCKETS_SQL = bucket_sql(10)
+
+
+def _place(*coordinates: str) -> str:
+    return " || ' ' || ".join(f"left(printf('%.6f', {c}), -4)" for c in coordinates)
+
+
+def _ids(category: str) -> str:
+    return f"""SELECT {category}, row_number() OVER (ORDER BY count(*) DESC, {category}) - 1 AS id
+               FROM d WHERE split = 'train' GROUP BY {category}"""
+
+
+ROUTE_IDS_SQL = f"""
+WITH d AS (SELECT trip_id, split, {_place('pickuplon', 'pickuplat')} AS pickup, {_place('dropofflon', 'dropofflat')} AS dropoff,
+                  pickup || ' ' || dropoff AS route FROM ({TRIP_DATASET_SQL}) t)
+SELECT trip_id, split, coalesce(p.id, -1) AS pickup_id, coalesce(q.id, -1) AS dropoff_id, coalesce(r.id, -1) AS route_id
+FROM d LEFT JOIN ({_ids('pickup')}) p USING (pickup) LEFT JOIN ({_ids('dropoff')}) q USING (dropoff) LEFT JOIN ({_ids('route')}) r USING (route)
+"""

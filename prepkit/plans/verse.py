@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from prepkit.operators import ordering
 from prepkit.operators import verse as vs
 from prepkit.session import cut_lineage, job_dir, table
+from prepkit.sources.files import numbered_lines
 
 
 def select_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,27 +67,24 @@ def line_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "book_id", "line_no", "inputs", "targets", "shard", "split")
 
 
-def write_parallel_text(pairs: DataFrame, path: str) -> str:
-    """Write inputs and targets as two text datasets partitioned by shard, line-aligned within a shard.
+def write_parallel_text(pairs: DataFrame, path: str, shard: tuple[str, ...] = ("shard",), order: tuple[str, ...] = ("book_id", "line_no")) -> str:
+    """Write inputs and targets as two text datasets, line-aligned within each shard.
 
-    Each shard's rows are placed in one task and sorted by (book_id, line_no);
-    the staged rows are persisted so both writes see the same order.
+    Rows are put in order over all tasks, so a large shard is written by several; its
+    order is that of the part numbers.  The ordered rows are stored first, so that both
+    writes, and any repeated task, see the same rows in the same parts.
     """
-    staged = (pairs.repartition("shard").sortWithinPartitions("shard", "book_id", "line_no")
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    staged.select("shard", F.col("inputs").alias("value")).write.partitionBy("shard").text(f"{path}/inputs")
-    staged.select("shard", F.col("targets").alias("value")).write.partitionBy("shard").text(f"{path}/targets")
-    staged.unpersist()
+    staged = cut_lineage(pairs.repartitionByRange(*shard, *order).sortWithinPartitions(*shard, *order))
+    for side in ("inputs", "targets"):
+        staged.select(*shard, F.col(side).alias("value")).write.partitionBy(*shard).option("lineSep", "\n").text(f"{path}/{side}")
     return path
 
 
-def read_parallel_text(spark: SparkSession, path: str) -> DataFrame:
-    """shard, k (1-based line within the shard), inputs, targets from the two aligned datasets."""
-    def numbered(side: str) -> DataFrame:
-        d = spark.read.text(f"{path}/{side}").withColumn("_order", F.monotonically_increasing_id())
-        k = F.row_number().over(Window.partitionBy("shard").orderBy("_order"))
-        return d.select(F.col("shard").cast("int"), k.cast("bigint").alias("k"), F.col("value").alias(side))
-    return numbered("inputs").join(numbered("targets"), ["shard", "k"])
+def read_parallel_text(spark: SparkSession, path: str, shard: tuple[str, ...] = ("shard",)) -> DataFrame:
+    """The shard columns, k (1-based line within the shard), inputs and targets from the two aligned datasets."""
+    sides = [numbered_lines(spark, f"{path}/{side}", within=shard).select(*shard, F.col("line_no").alias("k"), F.col("line").alias(side))
+             for side in ("inputs", "targets")]
+    return sides[0].join(sides[1], [*shard, "k"])
 
 
 def write_corpus_text(cleaned: DataFrame, path: str) -> str:
@@ -119,6 +115,22 @@ def write_parallel_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parallel_text(spark, path).select("shard", "k", "inputs", "targets")
 
 
+# ASCII white space other than LF.
+LINE_EDGES = " \t\r\v\f"
+
+
+def text_file_pairs(spark: SparkSession, text: str, output: str | None = None) -> DataFrame:
+    """Pairs of neighbouring lines of plain text files, in the files' own order: line_no, inputs, targets.
+
+    ``text`` is a path or glob.  Lines are stripped of ASCII white space at both ends, and
+    an empty line parts its neighbours.  Writes inputs and targets as two line-aligned text datasets.
+    """
+    lines = numbered_lines(spark, text).select("path", "line_no", F.btrim("line", F.lit(LINE_EDGES)).alias("cleaned"))
+    pairs = cut_lineage(vs.adjacent_pairs(lines, "path"))
+    write_parallel_text(pairs, output or job_dir(spark, "text_file_pairs"), shard=(), order=("path", "line_no"))
+    return pairs.select("line_no", "inputs", "targets")
+
+
 def every_nth_line(spark: SparkSession, data_dir: str, n: int = 2, r: int = 1) -> DataFrame:
     """Prompt lines with line_no mod n = r (by default the odd-numbered lines)."""
     prompts = table(spark, data_dir, "verse_prompts")

@@ -171,18 +171,6 @@ def test_eval_rows_never_move_the_fit(spark, sf001):
     assert all(r["pickuplon"] > 1.0 for r in scaled)
 
 
-def test_read_files_then_lines(spark, tmp_path):
-    from prepkit.sources.files import read_files
-
-    # Invented source files for the test.
-    (tmp_path / "A.java").write_text("import a.b;\nclass A {}\n")
-    (tmp_path / "B.java").write_text("import c;\r\n")
-    (tmp_path / "notes.md").write_text("import nothing\n")
-    lines = st.file_lines(read_files(spark, str(tmp_path / "*.java")))
-    got = sorted((r["path"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in lines.collect())
-    assert got == [("A.java", 1, "import a.b;"), ("A.java", 2, "class A {}"), ("B.java", 1, "import c;")]
-
-
 def test_vocabulary_order(spark):
     train = spark.createDataFrame([(v,) for v in "abccdddd"], "w string")
     ranked = feat.vocabulary_counts(train, "w").orderBy("id").collect()

@@ -24,6 +24,7 @@ CASES = [
     (q.encode_identity, sql.TRIP_HOUR_IDS_SQL),
     (q.scale_min_max, sql.SCALED_COORDINATES_SQL),
     (q.repeat_epochs, sql.TRIP_EPOCHS_SQL),
+    (q.encode_routes, sql.ROUTE_IDS_SQL),
 ]
 
 
