@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.operators import training
+from prepkit.operators import crossed, training
 from prepkit.operators.linear import LinearDesign, fit_least_squares
 from prepkit.operators.regression import mean_baseline
 from prepkit.operators.sgd import Scaler, export_linear, fit_scaler, linear_prediction, linear_steps
@@ -65,6 +66,28 @@ def fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def crossed_fare_model(spark: SparkSession, data_dir: str, grids: tuple[int, ...] = (10, 100), output: str | None = None) -> DataFrame:
+    """Ridge regression of the fare on crossed places and times, one model for each number of grid boundaries.
+
+    Exports the models, scores every held-out trip with each, and saves their held-out errors as a report.
+    """
+    base = output or job_dir(spark, "crossed_fare_model")
+    rows = trip_dataset_rows(spark, data_dir)
+    train = rows.filter(F.col("split") == "train")
+
+    def scored(nbuckets: int) -> DataFrame:
+        path = crossed.fit(train, LABEL, nbuckets).save(f"{base}/models/nbuckets={nbuckets}")
+        model = crossed.CrossedModel.load(spark, path, nbuckets)
+        return model.predict(rows.filter(F.col("split") == "valid"), ["trip_id", LABEL], "predicted_fare").withColumn("nbuckets", F.lit(nbuckets))
+
+    with ThreadPoolExecutor(max_workers=len(grids)) as pool:  # the models are independent chains of small Spark jobs
+        functools.reduce(DataFrame.unionByName, pool.map(scored, grids)).write.parquet(f"{base}/predictions")
+    predictions = spark.read.parquet(f"{base}/predictions").select("nbuckets", "trip_id", LABEL, "predicted_fare")
+    error = F.col("predicted_fare") - F.col(LABEL)
+    predictions.groupBy("nbuckets").agg(F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse")).coalesce(1).write.parquet(f"{base}/report")
+    return predictions
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str, budget: int = 500, batch_size: int = 512,
                        batches_per_round: int = 100, learning_rate: float = 0.08, seed: int = 1,
                        workers: int = training.WORKERS, model_dir: str | None = None) -> DataFrame:
