@@ -45,9 +45,16 @@ def bigram_table(pairs: DataFrame) -> DataFrame:
     """context, token, n, prob over the word sequences of all pairs (repeats counted)."""
     seq = pair_sequence(F.col("inputs"), F.col("targets"))
     grams = pairs.select(F.explode(adjacent(seq)).alias("g")).select("g.context", "g.token")
-    counts = grams.groupBy("context", "token").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("context"))
-    return counts.withColumn("prob", F.col("n") / total)
+    return with_shares(grams.groupBy("context", "token").agg(F.count(F.lit(1)).alias("n")))
+
+
+def with_shares(counts: DataFrame) -> DataFrame:
+    """``prob`` = n over the context's total.
+
+    Totals are summed before they are shuffled and joined back, so no task holds all words that follow one context.
+    """
+    totals = counts.groupBy("context").agg(F.sum("n").alias("_total"))
+    return counts.join(totals, "context").select("context", "token", "n", (F.col("n") / F.col("_total")).alias("prob"))
 
 
 def linked_table(pairs: DataFrame) -> DataFrame:
@@ -55,8 +62,7 @@ def linked_table(pairs: DataFrame) -> DataFrame:
     iw, tw = words(F.col("inputs")), words(F.col("targets"))
     firsts = pairs.filter((F.size(iw) > 0) & (F.size(tw) > 0)).select(
         F.concat(F.lit(LINK), F.try_element_at(iw, F.lit(-1))).alias("context"), F.element_at(tw, 1).alias("token"))
-    counts = firsts.groupBy("context", "token").agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("prob", F.col("n") / F.sum("n").over(Window.partitionBy("context")))
+    return with_shares(firsts.groupBy("context", "token").agg(F.count(F.lit(1)).alias("n")))
 
 
 def ranked_tokens(table: DataFrame) -> DataFrame:
@@ -99,6 +105,32 @@ def length_penalty(length: Column, alpha: float) -> Column:
     return F.pow((F.lit(5.0) + length) / F.lit(6.0), F.lit(alpha))
 
 
+def line_ends(table: DataFrame) -> DataFrame:
+    """(context, token, prob) with one end mark: the end of an input line ends a line as well."""
+    token = F.when(F.col("token") == SEP, END).otherwise(F.col("token"))
+    return table.groupBy("context", token.alias("token")).agg(F.sum("prob").alias("prob"))
+
+
+def best_endings(table: DataFrame) -> DataFrame:
+    """(context, ending, logp): the likeliest way from every context to the end mark, the mark included.
+
+    Shortest paths over the table's words: each pass puts a word before the endings known so
+    far, until none gets likelier.  Every line ends, so every context has an ending.
+    """
+    steps = cut_lineage(table.select("context", "token", F.log("prob").alias("step")))
+    likeliest = F.max(F.struct("logp", (-F.size("ending")).alias("shorter"), "ending")).alias("best")
+    known = cut_lineage(steps.filter(F.col("token") == END).select("context", F.array("token").alias("ending"), F.col("step").alias("logp")))
+    while True:
+        before = known.select(F.col("context").alias("token"), "ending", "logp")
+        longer = steps.join(before, "token").select("context", F.concat(F.array("token"), "ending").alias("ending"), (F.col("step") + F.col("logp")).alias("logp"))
+        better = longer.unionByName(known).groupBy("context").agg(likeliest).select("context", "best.ending", "best.logp")
+        better = cut_lineage(better)
+        changed = better.join(known.select("context", F.col("logp").alias("_logp")), "context", "left").filter("_logp IS NULL OR logp > _logp")
+        if changed.isEmpty():
+            return known
+        known = better
+
+
 def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: float = 0.6, max_len: int = 24,
                 linked: DataFrame | None = None, checkpoint_every: int = 4) -> DataFrame:
     """Best continuation of every prompt: prompt_id, completion, score (log-probability / length penalty).
@@ -107,9 +139,12 @@ def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: flo
     ``<sep>``; when ``linked`` is given, the first word's context is the
     prompt's last word linked across the separator, if that context was seen.
     A continuation depends on that start context alone, so each distinct one is
-    searched once and its result joined to its prompts.  ``max_len`` is the longest
-    line in words; beams that go round in circles would never end without it.
+    searched once and its result joined to its prompts.
+
+    Every completion is a finished line.  Beams can go round in circles, so those still open
+    after ``max_len`` words, the length of the longest known line, take the likeliest way to the end from there.
     """
+    table = line_ends(table)
     model = pruned(table, width)
     if linked is not None:
         model = model.unionByName(pruned(linked, width))
@@ -147,7 +182,10 @@ def beam_search(prompts: DataFrame, table: DataFrame, width: int = 4, alpha: flo
                 break
     if finished is None:
         finished = alive.limit(0)
-    cands = finished.withColumn("seq", F.slice("seq", 1, F.size("seq") - 1)).unionByName(alive)
+    if not alive.isEmpty():
+        endings = best_endings(table).select(F.col("context").alias("last"), "ending", F.col("logp").alias("_end"))
+        finished = finished.unionByName(alive.join(endings, "last").select("start", F.lit(END).alias("last"), F.concat("seq", "ending").alias("seq"), (F.col("logp") + F.col("_end")).alias("logp")))
+    cands = finished.withColumn("seq", F.slice("seq", 1, F.size("seq") - 1))
     scored = cands.withColumn("score", F.col("logp") / length_penalty(F.size("seq").cast("double"), alpha))
     pick = Window.partitionBy("start").orderBy(F.col("score").desc(), F.col("seq"))
     chosen = scored.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") == 1)

@@ -131,7 +131,8 @@ def _encoder(tokens: list[str]):
                     i = j
                     break
             else:
-                raise ValueError(f"character {word[i]!r} is not in the vocabulary")
+                ids.append(len(tokens) + ord(word[i]))
+                i += 1
         return ids
 
     return encode
@@ -140,6 +141,8 @@ def _encoder(tokens: list[str]):
 def encode_texts(rows: DataFrame, keys: list[str], columns: list[str], tokens: list[str]) -> DataFrame:
     """For each text column, the ids of its marked words in order followed by the end id 1.
 
+    A character that the vocabulary lacks gets an id of its own after all tokens: their number plus its code point.
+
     One pass over Arrow batches, without a shuffle; the vocabulary is broadcast, and
     its size is the target of ``fit_vocabulary``.
     """
@@ -166,6 +169,6 @@ def decode(ids: list[int], tokens: list[str]) -> str:
     for i in ids:
         if i == 1:
             break
-        body.append(tokens[i])
+        body.append(tokens[i] if i < len(tokens) else chr(i - len(tokens)))
     text = "".join(body).replace(MARK, " ")
     return text[:-1] if text.endswith(" ") else text

@@ -8,6 +8,8 @@ the Parquet reader as pushed filters.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +23,29 @@ LON_RANGE = (-78.0, -70.0)
 LAT_RANGE = (37.0, 45.0)
 MIN_FARE = 2.5
 
+
+def strict_bounds() -> dict[str, Column]:
+    """The strict bound on each raw column; NULL or NaN fails."""
+    return {
+        "trip_distance": above(F.col("trip_distance"), 0.0),
+        "fare_amount": at_least(F.col("fare_amount"), MIN_FARE),
+        "pickup_longitude": inside(F.col("pickup_longitude"), *LON_RANGE),
+        "dropoff_longitude": inside(F.col("dropoff_longitude"), *LON_RANGE),
+        "pickup_latitude": inside(F.col("pickup_latitude"), *LAT_RANGE),
+        "dropoff_latitude": inside(F.col("dropoff_latitude"), *LAT_RANGE),
+        "passenger_count": F.col("passenger_count") > 0,
+    }
+
+
 def strict_condition() -> Column:
-    """Strict trip bounds on raw columns; NULL or NaN fails."""
-    return (
-        above(F.col("trip_distance"), 0.0)
-        & at_least(F.col("fare_amount"), MIN_FARE)
-        & inside(F.col("pickup_longitude"), *LON_RANGE)
-        & inside(F.col("dropoff_longitude"), *LON_RANGE)
-        & inside(F.col("pickup_latitude"), *LAT_RANGE)
-        & inside(F.col("dropoff_latitude"), *LAT_RANGE)
-        & (F.col("passenger_count") > 0)
-    )
+    """Whether a raw trip is inside all strict bounds."""
+    return reduce(and_, strict_bounds().values())
+
+
+def failed_bounds() -> Column:
+    """Names of the columns outside their strict bounds, in ascending order."""
+    failed = [F.when(~F.coalesce(bound, F.lit(False)), F.lit(name)) for name, bound in sorted(strict_bounds().items())]
+    return F.array_compact(F.array(*failed))
 
 
 def loose_condition() -> Column:

@@ -62,10 +62,10 @@ def smoothed_line_model(spark: SparkSession, data_dir: str, output: str | None =
     return scores
 
 
-def complete_lines(spark: SparkSession, data_dir: str, width: int = 4, alpha: float = 0.6,
-                   max_len: int = 24) -> DataFrame:
+def complete_lines(spark: SparkSession, data_dir: str, width: int = 4, alpha: float = 0.6) -> DataFrame:
     """The most likely next line of every prompt by beam search over the next-line model."""
     pairs = cut_lineage(train_pairs(spark, data_dir))
+    max_len = pairs.agg(F.max(F.size(ngram.words(F.col("targets"))))).first()[0] or 1
     prompts = normalize_prompts(spark, data_dir)
     out = ngram.beam_search(prompts, ngram.bigram_table(pairs), width, alpha, max_len,
                             linked=ngram.linked_table(pairs))

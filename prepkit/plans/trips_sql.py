@@ -168,3 +168,17 @@ WITH d AS (SELECT trip_id, split, {_place('pickuplon', 'pickuplat')} AS pickup,
 SELECT trip_id, split, coalesce(p.id, -1) AS pickup_id, coalesce(q.id, -1) AS dropoff_id, coalesce(r.id, -1) AS route_id
 FROM d LEFT JOIN ({_ids('pickup')}) p USING (pickup) LEFT JOIN ({_ids('dropoff')}) q USING (dropoff) LEFT JOIN ({_ids('route')}) r USING (route)
 """
+
+_FAILED = """list_sort(list_filter([
+  CASE WHEN trip_distance > 0 AND NOT isnan(trip_distance) THEN NULL ELSE 'trip_distance' END,
+  CASE WHEN fare_amount >= 2.5 AND NOT isnan(fare_amount) THEN NULL ELSE 'fare_amount' END,
+  CASE WHEN pickup_longitude > -78 AND pickup_longitude < -70 THEN NULL ELSE 'pickup_longitude' END,
+  CASE WHEN dropoff_longitude > -78 AND dropoff_longitude < -70 THEN NULL ELSE 'dropoff_longitude' END,
+  CASE WHEN pickup_latitude > 37 AND pickup_latitude < 45 THEN NULL ELSE 'pickup_latitude' END,
+  CASE WHEN dropoff_latitude > 37 AND dropoff_latitude < 45 THEN NULL ELSE 'dropoff_latitude' END,
+  CASE WHEN passenger_count > 0 THEN NULL ELSE 'passenger_count' END], lambda x: x IS NOT NULL))"""
+
+INGESTED_TRIPS_SQL = f"""
+SELECT DISTINCT t.trip_id, d.split, {_FAILED} AS failed
+FROM taxi_trips t LEFT JOIN (SELECT DISTINCT trip_id, split FROM ({TRIP_DATASET_SQL}) x) d USING (trip_id)
+"""

@@ -7,6 +7,8 @@ file sink commits each micro-batch exactly once.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,23 @@ from prepkit.sources import requests as rq
 FARE_DIGITS = 6
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB instead of in memory, unless the session names a store."""
+    named = spark.conf.get(STATE_STORE, None)
+    default = named is None or named.endswith("HDFSBackedStateStoreProvider")
+    if default:
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if default:
+            spark.conf.unset(STATE_STORE)
+
+
 def _run(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
          files_per_trigger: int | None = None) -> None:
     writer = (stream.writeStream.format("parquet").option("path", output)

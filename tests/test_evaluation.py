@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from prepkit.operators.evaluation import common_length
 from prepkit.plans import evaluation as q
 from prepkit.plans import evaluation_sql as sql
 from tests.oracle import assert_same, duck
@@ -125,3 +127,12 @@ def test_report_joins_all_metrics(spark, sf001, expected):
     for model, want in expected.items():
         assert report[model]["bleu"] == pytest.approx(want["bleu"], abs=1e-12)
         assert report[model]["rouge_l"] == pytest.approx(want["rouge_l"], abs=1e-12)
+
+
+def test_common_length_of_long_lines():
+    rng = random.Random(1)
+    for n in (0, 1, 7, 70, 200):
+        a, b = rng.choices("abcd", k=n), rng.choices("abcde", k=rng.randint(0, 90))
+        assert common_length(a, b) == common_length(b, a) == _lcs(a, b)
+    long = [str(i) for i in range(5000)]
+    assert common_length(long, long[1000:] + long[:1000]) == 4000

@@ -57,7 +57,10 @@ def test_width_one_is_greedy(spark, pairs):
                                     "prompt_id long, prompt string")
     table_df = ngram.bigram_table(pairs)
     linked = ngram.linked_table(pairs)
-    table = {(r["context"], r["token"]): r["prob"] for r in table_df.unionByName(linked).collect()}
+    # The end of an input line ends a line as well.
+    table = Counter()
+    for r in table_df.unionByName(linked).collect():
+        table[r["context"], "</s>" if r["token"] == "<sep>" else r["token"]] += r["prob"]
     got = {r["prompt_id"]: r["completion"]
            for r in ngram.beam_search(prompts, table_df, width=1, max_len=12, linked=linked).collect()}
     for pid, text in [(1, "the river runs"), (2, ""), (3, "and it's still")]:
@@ -91,3 +94,28 @@ def test_tuning_picks_best_objective(spark, sf001):
     for r in rows:
         assert 1e-3 <= r["smoothing"] <= 1.0 and 0 <= r["unigram_weight"] <= 0.5
         assert r["min_count"] in (1, 2, 3) and r["order"] in (1, 2)
+
+
+def test_beams_that_go_in_circles_still_end(spark):
+    # Lines made up for the test: after "a" comes "b" and after "b" comes "a", nearly always.
+    pairs = spark.createDataFrame([("x", " ".join(["a b"] * 30)), ("x", "a b c"), ("y", "only here")], "inputs string, targets string")
+    prompts = spark.createDataFrame([(1, "x"), (2, "y"), (3, "unknown")], "prompt_id long, prompt string")
+    table, linked = ngram.bigram_table(pairs), ngram.linked_table(pairs)
+    got = {r.prompt_id: r.completion.split() for r in ngram.beam_search(prompts, table, width=1, max_len=5, linked=linked).collect()}
+    assert got == {1: ["a", "b"] * 3, 2: ["only", "here"], 3: ["a", "b"] * 3}
+    ends = {r.context: (r.ending, r.logp) for r in ngram.best_endings(ngram.line_ends(table)).collect()}
+    assert ends["a"][0] == ["b", "</s>"] and ends["only"][0] == ["here", "</s>"] and set(ends) == {"<s>", "<sep>", "x", "y", "a", "b", "c", "only", "here"}
+
+
+def test_every_completion_is_a_finished_line(spark, sf001, pairs):
+    follows = {(r["context"], r["token"]) for r in ngram.line_ends(ngram.bigram_table(pairs)).collect()}
+    rows = q.complete_lines(spark, sf001).collect()
+    assert rows and all((r.completion.split()[-1], "</s>") in follows and "<sep>" not in r.completion for r in rows)
+
+
+def test_characters_that_the_vocabulary_lacks(spark):
+    rows = spark.createDataFrame([(1, "abé ñb"), (2, ""), (3, None)], "id int, t string")
+    tokens = ["<pad>", "<EOS>", "_", "a", "b", "ab"]
+    got = {r.id: r.t_ids for r in sw.encode_texts(rows, ["id"], ["t"], tokens).collect()}
+    assert got[1] == [5, 6 + ord("é"), 2, 6 + ord("ñ"), 4, 2, 1] and got[2] == got[3] == [1]
+    assert sw.decode(got[1], tokens) == "abé ñb"
