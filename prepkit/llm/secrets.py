@@ -1,13 +1,18 @@
 """Secrets in text: known forms by pattern, and unknown ones by how random they look.
 
-Two first-order character Markov models, one of random strings and one of ordinary
-identifiers, are learned from strings that the patterns label.  A long identifier is
-reported when the random model explains it far better than the ordinary one.
+First-order character Markov models tell them apart: some learned from random strings,
+one for each alphabet that keys are written in, and two from ordinary ones, the text at
+hand and long identifiers.  A long run is reported when the best random model explains it
+far better than the best ordinary one.
 """
 
 from __future__ import annotations
 
+import random
 import re
+from functools import cache
+from importlib import import_module
+from inspect import getdoc
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +37,39 @@ CODES[list(SYMBOLS.encode())] = range(1, len(SYMBOLS) + 1)
 STATES = len(SYMBOLS) + 1
 # Weight, in transitions, of a character's overall share where it rarely follows another.
 BACKOFF = 10
-# Share of uniformly random strings mixed into the model of random strings, for alphabets without a labelled sample.
-UNIFORM_SHARE = 0.5
-# Prior odds that a long identifier is ordinary.
-ORDINARY_ODDS = 1e6
+# Alphabets of random strings.  Long numbers are ordinary.
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+DIGITS = "0123456789"
+ALPHABETS = (SYMBOLS, LETTERS + LETTERS.upper() + DIGITS, LETTERS + LETTERS.upper(), LETTERS + DIGITS, LETTERS.upper() + DIGITS, LETTERS, LETTERS.upper(), "abcdef" + DIGITS)
+# Labelled strings for each model, and their length or number of words.
+SAMPLE_STRINGS, RANDOM_LENGTH, IDENTIFIER_WORDS = 4_000, 40, (2, 7)
+# Modules whose names and descriptions supply the words of ordinary identifiers.
+WORD_MODULES = ("argparse", "ast", "asyncio", "calendar", "collections", "concurrent.futures", "configparser", "csv", "datetime", "decimal", "difflib", "email.message",
+                "functools", "http.client", "http.server", "inspect", "io", "json", "logging.handlers", "mailbox", "optparse", "os", "pathlib", "pickle", "shutil",
+                "smtplib", "socket", "statistics", "string", "subprocess", "tarfile", "tempfile", "threading", "typing", "unittest.mock", "urllib.request", "xml.dom.minidom", "zipfile")
+# Prior odds that a long run is ordinary.
+ORDINARY_ODDS = 1e8
+
+
+@cache
+def identifier_words() -> tuple[str, ...]:
+    """Words of names and descriptions in Python's standard library, repeats included."""
+    found = []
+    for module in map(import_module, WORD_MODULES):
+        for name, value in sorted(vars(module).items()):
+            members = [name, *(vars(value) if isinstance(value, type) else ())]
+            found += re.findall("[A-Z]?[a-z]{2,}", " ".join(members)) + re.findall("[A-Za-z]{2,}", getdoc(value) or "")
+    return tuple(word.lower() for word in found)
+
+
+def ordinary_identifiers(count: int, seed: int = 1) -> list[str]:
+    """Names, constants, paths and links made of ordinary words."""
+    rng, words = random.Random(seed), identifier_words()
+    styles = (
+        lambda w: w[0] + "".join(map(str.title, w[1:])), lambda w: "".join(map(str.title, w)), "_".join, lambda w: "_".join(w).upper(), "-".join,
+        lambda w: "/" + "/".join(w), lambda w: "/".join(w[:-1]) + "/" + w[-1].title(), lambda w: "/" + "-".join(w[:3]) + "/" + "_".join(w[3:]),
+    )
+    return [rng.choice(styles)(rng.choices(words, k=rng.randint(*IDENTIFIER_WORDS))) + rng.choice(("", "", "", str(rng.randint(0, 2050)))) for _ in range(count)]
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -60,51 +94,60 @@ def _transitions(text: str) -> np.ndarray:
     return np.bincount(codes[:-1] * STATES + codes[1:], minlength=STATES * STATES)
 
 
-def fit(docs: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each character transition, random against ordinary, from all of ``docs`` (text).
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of each next character after each character, from flat counts of pairs."""
+    counts = counts.reshape(STATES, STATES)[:, 1:].astype(float)
+    single = counts.sum(axis=0) + 0.5
+    counts = counts + BACKOFF * single / single.sum()
+    return np.log(counts / counts.sum(axis=1, keepdims=True))
+
 
-    Strings that the patterns find are the random sample.  All other text is the ordinary
-    one, but for long runs with letters: those can be secrets of unknown form.
+def fit(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of character transitions in random and in ordinary strings: (model, character, next character) each.
+
+    All text of ``docs`` (text) is an ordinary sample, but for what the patterns find and
+    for long runs with letters, which can be secrets of unknown form.
     """
 
     def counted(batches):
-        totals = np.zeros((2, STATES * STATES), np.int64)
+        totals = np.zeros(STATES * STATES, np.int64)
         for batch in batches:
             for text in batch.column("text"):
                 text = text.as_py() or ""
-                values = " ".join(text[a:b] for a, b, kind in known_spans(text) if kind != "assign")
                 unclear = " ".join(run[0] for run in LONG_RUN.finditer(text) if any(c.isalpha() for c in run[0]))
-                totals += [np.maximum(_transitions(f" {text} ") - _transitions(f" {unclear} "), 0), _transitions(f" {values} ")]
-        kinds, pairs = np.nonzero(totals)
-        yield pa.RecordBatch.from_pydict({"random": kinds, "pair": pairs, "n": totals[kinds, pairs]})
+                totals += np.maximum(_transitions(f" {text} ") - _transitions(f" {unclear} "), 0)
+        pairs = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_pydict({"pair": pairs, "n": totals[pairs]})
 
-    sums = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(counted, "random bigint, pair bigint, n bigint")
-            .groupBy("random", "pair").agg(F.sum("n").alias("n")).collect())
-    counts = np.zeros((2, STATES * STATES))
+    sums = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(counted, "pair bigint, n bigint")
+            .groupBy("pair").agg(F.sum("n").alias("n")).collect())
+    text = np.zeros(STATES * STATES)
     for row in sums:
-        counts[row.random, row.pair] = row.n
-    counts = counts.reshape(2, STATES, STATES)[:, :, 1:]
-    single = counts.sum(axis=1, keepdims=True) + 0.5
-    counts += BACKOFF * single / single.sum(axis=2, keepdims=True)
-    ordinary, random = counts / counts.sum(axis=2, keepdims=True)
-    mixed = UNIFORM_SHARE / len(SYMBOLS) + (1 - UNIFORM_SHARE) * random
-    return np.log(mixed) - np.log(ordinary)
+        text[row.pair] = row.n
+    rng = random.Random(1)
+    keys = [" ".join("".join(rng.choices(alphabet, k=RANDOM_LENGTH)) for _ in range(SAMPLE_STRINGS)) for alphabet in ALPHABETS]
+    names = " ".join(ordinary_identifiers(SAMPLE_STRINGS * len(ALPHABETS)))
+    return np.array([_log_shares(_transitions(sample)) for sample in keys]), np.array([_log_shares(text), _log_shares(_transitions(names))])
+
+
+def looks_random(run: str, models: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether the random models explain a run so much better that it is no ordinary one."""
+    codes = CODES[np.frombuffer(run.encode(), np.uint8)]
+    keys, ordinary = (model[:, codes[:-1], codes[1:] - 1].sum(axis=1).max() for model in models)
+    return keys - ordinary > np.log(ORDINARY_ODDS)
 
 
-def random_spans(text: str, known: list[tuple[int, int, str]], ratios: np.ndarray) -> list[tuple[int, int, str]]:
+def random_spans(text: str, known: list[tuple[int, int, str]], models: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int, str]]:
     """Long runs outside ``known`` spans that look random, whatever characters they hold."""
     found = []
     for run in LONG_RUN.finditer(text):
         start, end = run.span()
-        if any(a < end and start < b for a, b, _ in known):
-            continue
-        codes = CODES[np.frombuffer(run[0].encode(), np.uint8)]
-        if ratios[codes[:-1], codes[1:] - 1].sum() > np.log(ORDINARY_ODDS):
+        if not any(a < end and start < b for a, b, _ in known) and looks_random(run[0], models):
             found.append((start, end, "random"))
     return found
 
 
-def scan(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def scan(docs: DataFrame, models: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """(doc_id, known, spans) of every row of ``docs`` (doc_id, text).
 
     Both are arrays of (start, end, kind) in order of start, then kind: ``known``
@@ -119,7 +162,7 @@ def scan(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 known = known_spans(text)
-                both.append((known, _ordered(known + random_spans(text, known, ratios))))
+                both.append((known, _ordered(known + random_spans(text, known, models))))
             columns = [pa.array([[dict(zip(("start", "end", "kind"), s)) for s in row[i]] for row in both], pa.list_(span)) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "known", "spans"])
 
