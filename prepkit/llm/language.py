@@ -27,6 +27,8 @@ BLOCK = 1 << 20
 STEP, SMOOTHING, L1, L2 = 0.5, 1.0, 0.02, 0.01
 ROUNDS = 3
 # One labelled row in so many fits the temperature.
+# Rows that a language is learned from, at most, and the seed that draws them.
+ROWS_PER_LANGUAGE, SAMPLE_SEED = 10_000, 7
 CALIBRATION_ONE_IN = 10
 TEMPERATURES = np.geomspace(0.02, 20, 91)
 
@@ -193,16 +195,22 @@ def _fitted_temperature(rows: DataFrame, model: LanguageModel) -> float:
     return float(TEMPERATURES[best.t]) if best and best.loss else 1.0
 
 
-def fit(docs: DataFrame) -> LanguageModel:
-    """Learn from every row of ``docs`` (text, lang) that has both; other columns are ignored."""
+def fit(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
+    """Learn from rows of ``docs`` (text, lang) that have both; other columns are ignored.
+
+    A language with more than about ``rows_per_language`` rows is learned from a random
+    sample of that size, any other one from all of its rows.
+    """
     rows = docs.select(F.col("text").cast("string").alias("text"), "lang").dropna()
-    languages = [r.lang for r in rows.select("lang").distinct().orderBy("lang").collect()]
-    model = LanguageModel(languages, np.ones(SLOTS), np.zeros((SLOTS, len(languages))))
-    if languages:
+    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().orderBy("lang").collect()}
+    model = LanguageModel(list(counts), np.ones(SLOTS), np.zeros((SLOTS, len(counts))))
+    if counts:
+        share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, rows_per_language / n)])
+        rows = _spread(rows.filter(F.rand(SAMPLE_SEED) < share[F.col("lang")]))
         frequencies = _document_frequencies(rows)
         model.idf = np.log((1 + frequencies.max()) / (1 + frequencies)) + 0.1
         kept_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)) == 0
-        model.weights = _learned_weights(_spread(rows.filter(~kept_out)), model)
+        model.weights = _learned_weights(rows.filter(~kept_out), model)
         model.temperature = _fitted_temperature(rows.filter(kept_out), model)
     return model
 

@@ -9,6 +9,7 @@ The upper part of the kd-tree deals vectors to tasks; the rest is built in each
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil, exp, factorial, log2
 
 import numpy as np
@@ -22,8 +23,8 @@ PROJECTED = 8
 SEED = 9
 # Chance that a true neighbour has been met when the search stops.
 CONFIDENCE = 0.99
-# Projected vectors that place the upper splits; every vector is indexed.
-SPLIT_SAMPLE = 100_000
+# Vectors that place the upper splits, at least, and for each cell; every vector is indexed.
+SPLIT_SAMPLE, CELL_SAMPLE = 100_000, 32
 # Vectors for each cell of the upper tree, vectors for each leaf in a cell, queries for each task.
 CELL_VECTORS, LEAF_VECTORS, TASK_QUERIES = 16_384, 128, 4_096
 
@@ -63,18 +64,20 @@ def route(points: np.ndarray, dimensions: np.ndarray, values: np.ndarray) -> np.
     return node - len(values)
 
 
-def boxes(dimensions: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper corners of the leaves' regions."""
+def leaves_in_reach(points: np.ndarray, reach: np.ndarray, dimensions: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(point, leaf) of every leaf region within a squared distance of ``reach`` from a point; goes down the tree and leaves out whole branches."""
+    point, node, first = np.arange(len(points)), np.zeros(len(points), np.int64), 0
     low, high = np.full((1, PROJECTED), -np.inf), np.full((1, PROJECTED), np.inf)
-    first = 0
     while first < len(values):
         level = np.arange(first, 2 * first + 1)
         low, high = np.repeat(low, 2, axis=0), np.repeat(high, 2, axis=0)
         left = np.arange(0, len(low), 2)
         high[left, dimensions[level]] = np.minimum(high[left, dimensions[level]], values[level])
         low[left + 1, dimensions[level]] = np.maximum(low[left + 1, dimensions[level]], values[level])
-        first = 2 * first + 1
-    return low, high
+        point, node = np.repeat(point, 2), np.stack([2 * node, 2 * node + 1], axis=1).ravel()
+        kept = _gaps(points[point], low[node], high[node]) <= reach[point]
+        point, node, first = point[kept], node[kept], 2 * first + 1
+    return point, node
 
 
 def _gaps(query: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -138,15 +141,10 @@ def _visit(cells: DataFrame, visits: DataFrame, search) -> DataFrame:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector) of rows whose vector is neither null, zero nor holds a null, NaN or infinite value.
-
-    Where lengths differ, only vectors of the commonest length (the longest of equals) can be compared.
-    """
+    """(vec_id, vector) of rows whose vector is neither null, zero nor holds a null, NaN or infinite value."""
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     infinite = "isnan(v) OR abs(v) = double('infinity')"
-    rows = rows.filter(f"vec_id IS NOT NULL AND NOT exists(vector, v -> v IS NULL OR {infinite}) AND exists(vector, v -> v != 0)")
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.filter(F.size("vector") == (common.n if common else 0))
+    return rows.filter(f"vec_id IS NOT NULL AND NOT exists(vector, v -> v IS NULL OR {infinite}) AND exists(vector, v -> v != 0)")
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 10, confidence: float = CONFIDENCE) -> DataFrame:
@@ -154,21 +152,30 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, confidence: float = CONFI
 
     ``vectors`` has vec_id and embedding, ``is_query`` is a condition on vec_id.  Equal
     distances rank by vec_id; fewer rows than k give all of them; see ``usable`` for rows
-    that take no part.  Equal vectors are searched once: of their ids the smallest
-    k + 1 are kept, as no others can be among the k nearest of anything.
+    that take no part.  Repeated rows count once.  Only vectors of one length can be
+    compared, so each length is searched by itself.
     """
     rows = usable(vectors)
-    spark, wanted = rows.sparkSession, k + 1
+    lengths = [r[0] for r in rows.select(F.size("vector")).distinct().collect()]
+    found = [_nearest(rows.filter(F.size("vector") == length), length, is_query, k, confidence) for length in sorted(lengths)]
+    return reduce(DataFrame.unionByName, found) if found else rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+
+
+def _nearest(rows: DataFrame, length: int, is_query, k: int, confidence: float) -> DataFrame:
+    """``nearest`` among vectors of one length.
+
+    Equal vectors are searched once: of their ids the smallest k + 1 are kept, as no
+    others can be among the k nearest of anything.
+    """
+    wanted = k + 1
     same = Window.partitionBy("vector").orderBy("vec_id")
-    distinct = stored(rows.withColumn("place", F.row_number().over(same)).filter(F.col("place") <= wanted)
-                      .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
-    first = distinct.first()
-    if first is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    projection = np.random.default_rng(SEED).normal(size=(len(first.vector), PROJECTED))
+    distinct = stored(rows.withColumn("place", F.dense_rank().over(same)).filter(F.col("place") <= wanted)
+                      .groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")), "distinct-vectors")
+    projection = np.random.default_rng(SEED).normal(size=(length, PROJECTED))
     total = distinct.count()
-    sample = distinct.select("vector").sample(min(1.0, SPLIT_SAMPLE / total), SEED).toArrow()
-    dimensions, values, _ = split(_matrix(sample.column("vector")) @ projection, _power_of_two(total, CELL_VECTORS))
+    cells = _power_of_two(total, CELL_VECTORS)
+    sample = distinct.select("vector").sample(min(1.0, max(SPLIT_SAMPLE, CELL_SAMPLE * cells) / total), SEED).toArrow()
+    dimensions, values, _ = split(_matrix(sample.column("vector")) @ projection, cells)
     limit = chi_square_quantile(confidence, PROJECTED)
 
     @F.arrow_udf("bigint")
@@ -176,20 +183,21 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, confidence: float = CONFI
         return pa.array(route(_matrix(column) @ projection, dimensions, values) if len(column) else [], pa.int64())
 
     cells = stored(distinct.withColumn("cell", cell_of("vector")), "vector-cells")
-    asked = rows.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector").join(cells.select("vector", F.col("ids")[0].alias("query")), "vector")
+    asked = rows.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector").distinct().join(cells.select("vector", F.col("ids")[0].alias("query")), "vector")
     asked = stored(asked.select("query_id", "query"), "vector-queries")
     queries = stored(cells.withColumn("query", F.col("ids")[0]).join(asked.select("query").distinct(), "query")
                      .select("query", "vector", "cell"), "query-vectors")
     search = _search(projection, wanted, limit)
     home = stored(_visit(cells, queries.withColumn("bound", F.lit(float("inf"))), search), "home-neighbours")
     bounds = home.groupBy("query").agg(F.when(F.count("*") == wanted, F.max("distance")).otherwise(float("inf")).alias("bound"))
-    low, high = boxes(dimensions, values)
 
     @F.arrow_udf("array<bigint>")
     def cells_in_reach(column: pa.Array, bound: pa.Array) -> pa.Array:
-        reach = limit * bound.to_numpy(zero_copy_only=False) ** 2
-        return pa.array([np.flatnonzero(_gaps(q, low, high) <= r) for q, r in zip(_matrix(column) @ projection, reach)] if len(column) else [],
-                        pa.list_(pa.int64()))
+        if not len(column):
+            return pa.array([], pa.list_(pa.int64()))
+        query, cell = leaves_in_reach(_matrix(column) @ projection, limit * bound.to_numpy(zero_copy_only=False) ** 2, dimensions, values)
+        order = np.argsort(query, kind="stable")
+        return pa.array(np.split(cell[order], np.searchsorted(query[order], np.arange(1, len(column)))), pa.list_(pa.int64()))
 
     others = (queries.withColumnRenamed("cell", "home").join(bounds, "query")
               .withColumn("cell", F.explode(cells_in_reach("vector", "bound"))).filter("cell != home"))

@@ -30,6 +30,11 @@ VARIANT_BLOCK = 1 << 22
 BUCKET_FINGERPRINTS = 2048
 
 
+def _text_hash() -> Column:
+    """Tells documents that share an id apart."""
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
     """64-bit SimHash of a UTF-8 text: ASCII lower case, ASCII white space, word shingles with repeats.
 
@@ -51,17 +56,17 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fingerprint bigint) of every document; a null text counts as empty."""
+    """(doc_id, text_hash, fingerprint bigint) of every document; a null text counts as empty."""
 
     def hashed(batches):
         for batch in batches:
             values = [fingerprint(text.as_py(), shingle_words) for text in batch.column("text").cast(pa.binary())]
             signed = pa.array(np.array(values, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), signed], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), signed], ["doc_id", "text_hash", "fingerprint"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        hashed, f"doc_id {ids}, fingerprint bigint")
+    return docs.select("doc_id", _text_hash(), F.col("text").cast("string").alias("text")).mapInArrow(
+        hashed, f"doc_id {ids}, text_hash bigint, fingerprint bigint")
 
 
 @cache
@@ -157,6 +162,22 @@ def hex_digits(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, text_hash, fingerprint) of every document, and the group ``root`` of every fingerprint."""
+    hashed = stored(fingerprints(docs, shingle_words), "fingerprints")
+    prints = stored(hashed.select("fingerprint").distinct(), "distinct-fingerprints")
+    roots = connected_components(near_links(prints, max_bits))
+    rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left")
+    return hashed, rooted.select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
+def _first_of_each_group(hashed: DataFrame, roots: DataFrame) -> DataFrame:
+    """(root, doc_id, text_hash): the document with the smallest id, then text hash, of each group; null ids come last."""
+    place = F.struct(F.col("doc_id").isNull().alias("has_none"), "doc_id", "text_hash")
+    least = hashed.groupBy("fingerprint").agg(F.min(place).alias("first"))  # small before it meets the groups
+    return least.join(roots, "fingerprint").groupBy("root").agg(F.min("first").alias("first")).select("root", "first.doc_id", "first.text_hash")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint string, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -167,24 +188,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     smallest, so component_id is null only where no document of the group has an id.
     Other columns of ``docs`` are ignored.
     """
-    hashed = stored(fingerprints(docs, shingle_words), "fingerprints")
-    prints = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(near_links(prints, max_bits))
-    rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id")
+    hashed, roots = _grouped(docs, shingle_words, max_bits)
+    first = _first_of_each_group(hashed, roots).select("root", F.col("doc_id").alias("component_id"))
+    groups = roots.join(first, "root").select("fingerprint", "component_id")
     return hashed.join(groups, "fingerprint").select("doc_id", hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group the document with the smallest doc_id stays.
+    """The rows of ``docs`` without near copies: of each group one document stays.
 
-    Rows that repeat both id and text are reduced to one.  Rows without an id have
-    no decision that could be joined back to them, so all of them stay.
+    It is the one with the smallest doc_id; where several texts share that id, or no
+    document of the group has an id, the smallest hash of the text decides.  Rows that
+    repeat both id and text are reduced to one.
     """
-    kept = (near_duplicate_groups(docs, shingle_words, max_bits)
-            .filter("doc_id = component_id").select("doc_id").distinct())
-    rows = docs.join(kept, "doc_id", "left_semi")
-    once = rows.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.first(F.struct(*docs.columns)).alias("row"))
-    return once.select("row.*").unionByName(docs.filter("doc_id IS NULL"))
+    first = _first_of_each_group(*_grouped(docs, shingle_words, max_bits)).drop("root")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_hash())
+    same = rows["doc_id"].eqNullSafe(first["doc_id"]) & (rows["text_hash"] == first["text_hash"])
+    return rows.join(first, same, "left_semi").groupBy("doc_id", "text_hash").agg(F.first("row").alias("row")).select("row.*")

@@ -53,6 +53,8 @@ def test_line_dedup_of_passages_on_one_or_two_lines(documents):
     rows = [(1, one), (2, f" {one}"), (3, two), (4, two), (5, "short"), (6, "short"), (7, one + "end")]
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
     assert got == {i: (text, 0) for i, text in rows} | {2: ("", 1), 4: ("", 3)}
+    every = line_dedup.without_repeated_lines(documents(rows).withColumn("a.b", F.lit(1)), least_characters=0)
+    assert {r.doc_id: r.text for r in every.collect()} == {i: text for i, text in rows} | {2: "", 4: "", 6: ""} and "a.b" in every.columns
 
 
 def test_shards_are_balanced_and_gapless(documents):
@@ -203,5 +205,10 @@ def test_neighbours_of_odd_vectors(spark, monkeypatch):
     order = sorted((float(np.linalg.norm(points[i] - points[60])), i) for i in points if i != 60)[:10]
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 60] == [i for _, i in order]
     assert {r.query_id for r in got} == {0, 20, 40, 60, 80}
+    repeated = neighbours.nearest(vectors.unionByName(vectors), F.col("vec_id") % 20 == 0, confidence=0.999999).collect()
+    assert sorted(map(tuple, repeated)) == sorted(map(tuple, got))
+    short = vectors.unionByName(spark.createDataFrame([(520, [1.0, 4.0]), (521, [1.0, 2.0])], "vec_id bigint, embedding array<float>").withColumn("query", F.lit(1)))
+    lengths = neighbours.nearest(short, F.col("vec_id") % 20 == 0, confidence=0.999999).filter("query_id >= 500").orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in lengths] == [(500, 1, 521, 1.0), (500, 2, 520, 3.0), (520, 1, 521, 2.0), (520, 2, 500, 3.0)]
     few = neighbours.nearest(vectors.filter("vec_id IN (40, 41, 42)"), F.col("vec_id") == 40).collect()
     assert len(few) == 2 and neighbours.nearest(vectors.filter("false"), F.col("vec_id") == 1).count() == 0

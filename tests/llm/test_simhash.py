@@ -93,7 +93,17 @@ def test_documents_group_with_their_copies(documents):
     assert got == sorted([(7, 5), (5, 5), (6, 5), (8, 8), (8, 8), (1, 1), (2, 1), (3, 1), (None, 5)], key=str)
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 5, 8, None]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 5, 8]
+
+
+def test_near_copies_of_rows_that_share_an_id_or_have_none(documents):
+    rng = random.Random(3)
+    first, second, third = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(300)) for _ in range(3))
+    rows = [(1, first), (2, second), (2, f"{first} "), (3, second), (None, second), (None, third), (None, third), (None, f" {third}")]
+    docs = documents(rows).withColumn("a.b", F.lit(1))
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text.strip()) for r in kept.collect()), key=str) == sorted([(1, first), (2, second), (None, third)], key=str)
 
 
 def test_empty_table(documents, spark):
