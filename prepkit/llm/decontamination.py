@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from prepkit.llm.storage import stored
+
 # Edits allowed for each character of an item.
 ERROR_SHARE = 0.08
 # Shorter items are searched without edits, between word boundaries, and only if they have so many words:
@@ -28,7 +30,8 @@ UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4
 WORD = rf"[{UNSPACED}]{{2}}|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 JOINED = re.compile(rf"[^\W{UNSPACED}]{{2}}")
 # Items are searched in blocks of at most about so many characters, each its own broadcast and scan.
-BLOCK_CHARACTERS = 16_000_000
+# A worker's search structures take about 50 bytes for each.
+BLOCK_CHARACTERS = 4_000_000
 
 
 def folded(text: str) -> str:
@@ -45,9 +48,9 @@ _BLANKS = {ord(c): " " for c in "\t\n\v\f\r\x85\xa0  　"}
 class Pattern:
     """One item: its error budget, its pieces, and its character masks for bit-parallel comparison."""
 
-    def __init__(self, item_id, text: str, error_share: float):
+    def __init__(self, item_id, text: str, error_share: float, least_characters: int):
         self.item_id, self.text = item_id, text
-        self.is_short = len(text) < LEAST_CHARACTERS
+        self.is_short = len(text) < least_characters
         self.budget = 0 if self.is_short else int(len(text) * error_share)
         self.masks: dict[str, int] = defaultdict(int)
         for i, character in enumerate(text):
@@ -83,9 +86,10 @@ class Pattern:
 class Matcher:
     """Finds all items of one block in a text."""
 
-    def __init__(self, items, error_share: float):
-        self.patterns = [Pattern(item_id, folded(text if len(text) >= LEAST_CHARACTERS else text.strip()), error_share) for item_id, text in items]
-        self.backwards = [Pattern(p.item_id, p.text[::-1], error_share) for p in self.patterns]
+    def __init__(self, items, error_share: float, least_characters: int = LEAST_CHARACTERS):
+        folds = [(item_id, folded(text if len(text) >= least_characters else text.strip())) for item_id, text in items]
+        self.patterns = [Pattern(item_id, text, error_share, least_characters) for item_id, text in folds]
+        self.backwards = [Pattern(item_id, text[::-1], error_share, least_characters) for item_id, text in folds]
         places = defaultdict(list)
         for i, pattern in enumerate(self.patterns):
             for offset, piece in pattern.pieces():
@@ -121,58 +125,81 @@ class Matcher:
         return found
 
 
-def _blocks(items: DataFrame) -> list[list[tuple]]:
-    """Items with enough text, in blocks that are each small enough to broadcast."""
-    is_enough = (F.length("text") >= LEAST_CHARACTERS) | (F.regexp_count("text", F.lit(WORD)) >= LEAST_WORDS)
-    enough = items.select("item_id", F.col("text").cast("string").alias("text")).filter(is_enough).distinct()
-    n = ceil((enough.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARACTERS)
+def _is_searched(least_characters: int, least_words: int):
+    text = F.col("text").cast("string")
+    return (F.trim(text) != "") & ((F.length(text) >= least_characters) | (F.regexp_count(text, F.lit(WORD)) >= least_words))
+
+
+def items_left_out(items: DataFrame, least_characters: int = LEAST_CHARACTERS, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``items`` that a search with these limits ignores: null and blank texts, and those with too few words."""
+    return items.filter(~F.coalesce(_is_searched(least_characters, least_words), F.lit(False)))
+
+
+def _blocks(items: DataFrame, least_characters: int, least_words: int) -> list[DataFrame]:
+    """(item_id, text) of all items to search for, in blocks that are each small enough to broadcast."""
+    searched = items.filter(_is_searched(least_characters, least_words)).select("item_id", F.col("text").cast("string").alias("text")).distinct()
+    n = ceil((searched.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARACTERS)
     part = F.pmod(F.xxhash64("text"), F.lit(max(1, n)))
-    return [[tuple(r) for r in enough.filter(part == i).orderBy("item_id", "text").collect()] for i in range(n)]
+    return [searched.filter(part == i).orderBy("item_id", "text") for i in range(n)]
 
 
-def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE, least_characters: int = LEAST_CHARACTERS, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, item_id, start, end, distance): every occurrence of a benchmark item in a document.
 
     ``docs`` has doc_id and text, ``items`` item_id and text.  An occurrence differs
     by at most ``error_share`` edits for each character of the item; case and the kind
-    of white space don't count.  Items under 32 characters must occur as they are and as
-    whole words; those of fewer than three words and null items are ignored.  Null texts
+    of white space don't count.  Items under ``least_characters`` must occur as they are
+    and as whole words, and are ignored if they have fewer than ``least_words`` words; with
+    0 words all are searched for.  ``items_left_out`` lists what is ignored.  Null texts
     hold nothing, repeated rows repeat in the result.
+
+    A benchmark of many blocks is searched for block by block, each result stored before the next block is loaded.
     """
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, "
               "start bigint, end bigint, distance int")
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     result = docs.sparkSession.createDataFrame([], schema)
     fields = to_arrow_schema(result.schema)
-    for block in _blocks(items):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+    blocks = _blocks(items, least_characters, least_words)
+    for block in blocks:
+        shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in block.collect()])
 
         def located(batches, shared=shared):
-            matcher = Matcher(shared.value, error_share)
+            matcher = Matcher(shared.value, error_share, least_characters)
             for batch in batches:
                 rows = [(doc_id.as_py(), *found) for doc_id, text in zip(batch.column("doc_id"), batch.column("text"))
                         for found in matcher.find(text.as_py())]
                 yield pa.RecordBatch.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
-        result = result.unionByName(docs.mapInArrow(located, schema))
+        found = docs.mapInArrow(located, schema)
+        if len(blocks) > 1:
+            found = stored(found, "benchmark-items")
+            shared.unpersist()
+        result = result.unionByName(found)
     return result
 
 
-def without_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; all columns stay, and no row is moved."""
-    for block in _blocks(items):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+def without_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE, least_characters: int = LEAST_CHARACTERS, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item; all columns stay, and no row is moved.
 
-        docs = docs.filter(_holds_none(shared, error_share)(F.col("text").cast("string")))
+    The limits are those of ``find_items``, and so is the treatment of odd rows.
+    """
+    blocks = _blocks(items, least_characters, least_words)
+    for block in blocks:
+        shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in block.collect()])
+        docs = docs.filter(_holds_none(shared, error_share, least_characters)(F.col("text").cast("string")))
+        if len(blocks) > 1:
+            docs = stored(docs, "clean-documents")
+            shared.unpersist()
     return docs
 
 
-def _holds_none(block, error_share: float):
+def _holds_none(block, error_share: float, least_characters: int):
     """Arrow function of a text: whether it holds no item of the broadcast ``block``."""
 
     @F.arrow_udf("boolean")
     def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = Matcher(block.value, error_share)
+        matcher = Matcher(block.value, error_share, least_characters)
         for texts in batches:
             yield pa.array([not matcher.find(text.as_py()) for text in texts], pa.bool_())
 

@@ -175,6 +175,19 @@ def test_short_benchmark_items_as_whole_words(documents, spark):
     found = sorted((r.doc_id, r.item_id, r.start, r.end, r.distance) for r in decontamination.find_items(docs, items).collect())
     assert found == [(0, 1, 0, 14, 0), (0, 1, 26, 40, 0), (3, 2, 0, 8, 0), (5, 4, 2, 8, 0)]
     assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [1, 2, 4, 6]
+    left_out = decontamination.items_left_out(items.unionByName(spark.createDataFrame([(6, None), (7, " ")], "item_id bigint, text string")))
+    assert sorted(r.item_id for r in left_out.collect()) == [3, 5, 6, 7]
+    every = decontamination.find_items(docs, items, least_words=0).select("doc_id", "item_id").distinct().collect()
+    assert sorted(map(tuple, every)) == [(0, 1), (0, 3), (3, 2), (4, 3), (5, 4), (6, 5)]
+
+
+def test_a_benchmark_in_many_blocks(documents, spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 60)
+    texts = [f"Question number {i}: how many apples did the gardener number {i * 7} pick before noon?" for i in range(6)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
+    docs = documents([f"Intro. {text} End." for text in texts] + ["nothing of that kind", None])
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).filter("distance = 0").collect()) == [(i, i) for i in range(6)]
+    assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [6, 7]
 
 
 def test_neighbours_recall_and_order(spark, sf001):
