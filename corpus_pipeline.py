@@ -17,29 +17,39 @@ from prepkit.session import table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a model of the labelled ones scores below one half."""
+    """Drop documents that a model of the labelled ones scores below one half.
+
+    Null and empty texts are scored like any other; repeated rows share their fate.
+    """
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
-    model = quality.fit(stored(quality.text_statistics(docs), "text-statistics"), labels)
+    labelled = docs.join(labels.dropna().select("doc_id").distinct(), "doc_id", "left_semi")
+    model = quality.fit(stored(quality.text_statistics(labelled), "text-statistics"), labels)
     return docs.filter(quality.score_of(F.col("text"), model) >= 0.5)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of lines that occurred before; every document stays, with its length brought up to date."""
+    """Cut passages of lines that occurred before; every document stays, with its length brought up to date.
+
+    Null texts keep a null length, and rows that repeat both id and text are cut alike.
+    """
     return line_dedup.without_repeated_lines(docs).drop("removed_lines").withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and empty texts are copies of each other; of repeated rows one stays.
+    """
     return simhash.keep_one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; null and empty texts hold none."""
     return decontamination.without_items(docs, table(spark, data_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to; a null text has no tokens."""
     return bpe.round_trip(docs, byte_vocabulary())
 
 
