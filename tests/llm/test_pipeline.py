@@ -52,8 +52,9 @@ def test_every_stage_takes_effect(spark, tables):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in lines)
     groups = simhash.near_duplicate_groups(spark.createDataFrame([(i, r.text) for i, r in enumerate(copies)], "doc_id bigint, text string"))
     assert max(Counter(r.component_id for r in groups.collect()).values()) == 1
+    # Whole copies lost all their lines in the stage before; one of those empty documents is left.
     ids = Counter(r.doc_id for r in copies)
-    assert ids[60] == 2 and not {61, 200, 206} & set(ids)
+    assert ids[60] == 2 and not {200, 206} & set(ids) and [r.doc_id for r in copies if not r.text] == [61]
     assert {r.doc_id for r in copies} - {r.doc_id for r in clean} == {201}
     assert {(r.doc_id, r.decoded) for r in tokens} == {(r.doc_id, r.text or "") for r in clean}
 
@@ -70,3 +71,4 @@ def test_empty_tables(spark, tables, tmp_path_factory):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{tables[0]}/{name}.parquet").filter("false").write.parquet(f"{empty}/{name}.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
