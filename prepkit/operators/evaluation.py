@@ -1,18 +1,14 @@
 """Next-line decoder evaluation: token accuracy, perplexity, BLEU (Papineni et al. 2002), ROUGE (Lin 2004).
 
-Every statistic is first computed per row, with Spark's higher-order array functions or,
-for the longest common subsequence, in Arrow batches, so the work is embarrassingly
-parallel; one grouped aggregate per model then sums the per-row counts.  No n-gram table is shuffled.
+Every statistic is first computed per row with Spark's higher-order array functions, so
+the work is embarrassingly parallel; one grouped aggregate per model then sums the
+per-row counts.  No n-gram table is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MAX_ORDER = 4
 
@@ -35,22 +31,13 @@ def clipped_matches(cand: str, ref: str) -> str:
             f"least(size(filter({cand}, x -> x = g)), size(filter({ref}, x -> x = g))))")
 
 
-def common_length(a: Sequence[str], b: Sequence[str]) -> int:
-    """Length of the longest common subsequence, with one bit for each token of ``a`` (Hyyrö 2004)."""
-    places: dict[str, int] = {}
-    for i, token in enumerate(a):
-        places[token] = places.get(token, 0) | 1 << i
-    everything = open_places = (1 << len(a)) - 1
-    for token in b:
-        matched = open_places & places.get(token, 0)
-        open_places = (open_places + matched | open_places - matched) & everything
-    return len(a) - open_places.bit_count()
-
-
-@F.arrow_udf(T.IntegerType())
-def common_lengths(a: pa.Array, b: pa.Array) -> pa.Array:
-    """``common_length`` of two columns of token arrays."""
-    return pa.array([common_length(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.int32())
+# Length of the longest common subsequence of c and t (Hunt and Szymanski 1977).  The running array holds, for each
+# length reached, the earliest place in t where a common subsequence of that length can end.
+LCS_LENGTH = """
+size(aggregate(transform(c, x -> filter(sequence(0, size(t)), j -> get(t, j) = x)), CAST(array() AS array<int>),
+  (ends, places) -> array_compact(transform(sequence(0, size(ends)), k ->
+    least(get(ends, k), array_min(filter(places, p -> k = 0 OR p > get(ends, k - 1))))))))
+"""
 
 
 def f_score(m: Column, cand_total: Column, ref_total: Column) -> Column:
@@ -82,7 +69,7 @@ def row_statistics(decoded: DataFrame) -> DataFrame:
         cols.append(F.expr(clipped_matches(ngrams("c", n), ngrams("t", n))).alias(f"m{n}"))
         cols.append(F.greatest(F.size("c") - n + 1, F.lit(0)).alias(f"g{n}"))
     cols.append(F.greatest(F.size("t") - 1, F.lit(0)).alias("ref_bigrams"))
-    cols.append(common_lengths("c", "t").alias("lcs"))
+    cols.append(F.expr(LCS_LENGTH).alias("lcs"))
     stats = staged.select(*cols)
     return stats.withColumn("rouge_2_f", f_score(F.col("m2").cast("double"), F.col("g2"), F.col("ref_bigrams"))) \
         .withColumn("rouge_l_f", f_score(F.col("lcs").cast("double"), F.col("cand_len"), F.col("ref_len")))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from prepkit.operators.evaluation import common_length
+from prepkit.operators.evaluation import LCS_LENGTH
 from prepkit.plans import evaluation as q
 from prepkit.plans import evaluation_sql as sql
 from tests.oracle import assert_same, duck
@@ -129,10 +131,11 @@ def test_report_joins_all_metrics(spark, sf001, expected):
         assert report[model]["rouge_l"] == pytest.approx(want["rouge_l"], abs=1e-12)
 
 
-def test_common_length_of_long_lines():
+def test_common_length_of_long_lines(spark):
     rng = random.Random(1)
-    for n in (0, 1, 7, 70, 200):
-        a, b = rng.choices("abcd", k=n), rng.choices("abcde", k=rng.randint(0, 90))
-        assert common_length(a, b) == common_length(b, a) == _lcs(a, b)
+    rows = [(rng.choices("abcd", k=rng.choice([0, 1, 7, 90])), rng.choices("abcde", k=rng.randint(0, 90))) for _ in range(60)]
     long = [str(i) for i in range(5000)]
-    assert common_length(long, long[1000:] + long[:1000]) == 4000
+    table = spark.createDataFrame([*rows, (long, long[1000:] + long[:1000])], "c array<string>, t array<string>")
+    started = time.monotonic()
+    assert [r[0] for r in table.select(F.expr(LCS_LENGTH)).collect()] == [*(_lcs(*row) for row in rows), 4000]
+    assert time.monotonic() - started < 60

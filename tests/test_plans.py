@@ -40,7 +40,5 @@ def test_jvm_only_jobs_have_no_python_udf(spark, sf001, query):
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text and "MapInPandas" not in text
 
 
-def test_window_functions_are_partitioned(spark, sf001):
-    text = plan_text(verse.write_parallel_corpus(spark, sf001))
-    windows = [line for line in text.splitlines() if line.startswith("Arguments") and "windowspecdefinition" in line]
-    assert windows and all("shard" in line for line in windows)
+def test_aligned_text_is_read_back_without_windows(spark, sf001):
+    assert "Window" not in plan_text(verse.write_parallel_corpus(spark, sf001))
