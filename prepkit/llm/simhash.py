@@ -201,7 +201,8 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: in
     document of the group has an id, the smallest hash of the text decides.  Rows that
     repeat both id and text are reduced to one.
     """
-    first = _first_of_each_group(*_grouped(docs, shingle_words, max_bits)).drop("root")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_hash())
-    same = rows["doc_id"].eqNullSafe(first["doc_id"]) & (rows["text_hash"] == first["text_hash"])
-    return rows.join(first, same, "left_semi").groupBy("doc_id", "text_hash").agg(F.first("row").alias("row")).select("row.*")
+    # Plain keys without nulls, so that the join and the grouping share one shuffle of the texts.
+    keys = [F.xxhash64(F.col("doc_id").isNull(), "doc_id").alias("id_hash"), "text_hash"]
+    first = _first_of_each_group(*_grouped(docs, shingle_words, max_bits)).select(*keys)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_hash()).select("row", *keys)
+    return rows.join(first, ["id_hash", "text_hash"], "left_semi").groupBy("id_hash", "text_hash").agg(F.first("row").alias("row")).select("row.*")
