@@ -22,8 +22,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Null and empty texts are scored like any other; repeated rows share their fate.
     """
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
-    labelled = docs.join(labels.dropna().select("doc_id").distinct(), "doc_id", "left_semi")
-    model = quality.fit(stored(quality.text_statistics(labelled), "text-statistics"), labels)
+    # Statistics of all documents cost less than a join that would shuffle their texts.
+    model = quality.fit(stored(quality.text_statistics(docs), "text-statistics"), labels)
     return docs.filter(quality.score_of(F.col("text"), model) >= 0.5)
 
 
