@@ -87,6 +87,21 @@ def test_every_row_is_used_once_per_epoch(spark, partitions):
 SEEN_ORDERS: dict = {}
 
 
+def test_staging_computes_each_row_once_and_stores_batches_in_order(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    rows = spark.range(3000).select(F.col("id").alias("row")).mapInPandas(count_rows, "row bigint")
+    batches = training.stage_batches(rows, 100, 1)
+    assert computed.value == 3000 and batches.count == 30
+    files = batches.rows.groupBy(F.input_file_name()).agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("n"))
+    assert all(f["last"] - f["first"] + 1 == f["n"] for f in files.collect())
+
+
 def test_report_compares_four_models(spark, sf001):
     got = {r["model"]: r for r in q.fare_model_report(spark, sf001).collect()}
     plain = {r["model"]: r for r in q.fare_model_comparison(spark, sf001).collect()}

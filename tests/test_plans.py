@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from prepkit.plans import arrays, code, evaluation, trips, verse
+from prepkit.operators import wide_deep as wd
+from prepkit.plans import arrays, code, evaluation, trips, verse, wide_deep
 
 
 def plan_text(df) -> str:
@@ -42,3 +43,14 @@ def test_jvm_only_jobs_have_no_python_udf(spark, sf001, query):
 
 def test_aligned_text_is_read_back_without_windows(spark, sf001):
     assert "Window" not in plan_text(verse.write_parallel_corpus(spark, sf001))
+
+
+@pytest.mark.parametrize("query", [wide_deep.embedding_lookup, wide_deep.assemble_wide_deep], ids=["lookup", "assemble"])
+def test_learned_vectors_reach_trips_without_a_shuffle(spark, sf0001, monkeypatch, query):
+    config = wd.WideDeepConfig(numeric_mean=[0.0] * len(wd.NUMERIC), numeric_std=[1.0] * len(wd.NUMERIC))
+    untrained = wd.WideDeepModel(config, wd.init_vector(config)[:config.size()])
+    monkeypatch.setattr(wide_deep, "serving_model", lambda spark, data_dir: untrained)
+    text = plan_text(query(spark, sf0001))
+    exchanges = [line for line in text.splitlines() if re.match(r"^\(\d+\) \w*Exchange", line)]
+    assert len(exchanges) == 2 and all("BroadcastExchange" in line for line in exchanges)
+    assert "md5(cast(date_format" not in text  # the split is not asked for, so its hash is not computed
