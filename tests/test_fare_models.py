@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from prepkit.operators import training
 from prepkit.plans import fare_models as q
+from prepkit.session import shared_dir
 
 
 def test_simple_model_is_least_squares(spark, sf001):
@@ -108,3 +110,14 @@ def test_report_compares_four_models(spark, sf001):
     assert set(got) == {"mean", "raw", "engineered", "wide_deep"} and len({r["n_valid"] for r in got.values()}) == 1
     assert all(abs(got[m]["rmse"] - plain[m]["rmse"]) < 1e-9 for m in plain)
     assert got["wide_deep"]["rmse"] < got["mean"]["rmse"]
+
+
+def test_staging_stores_rows_once_and_rounds_skip_the_rest(spark):
+    checkpoints = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(checkpoints.glob("**/rdd-*"))
+    batches = training.stage_batches(spark.range(3000).select(F.col("id").alias("row")), 100, 1)
+    assert set(checkpoints.glob("**/rdd-*")) == before  # the stored files are the only copy
+    some = batches.between(3, 17)
+    assert sorted(r.place for r in some.collect()) == list(range(301, 1801))
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "_part" in plan.split("PushedFilters: ")[1] and "_local" in plan.split("PushedFilters: ")[1]

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import DAY_NAMES, DAY_NAMES_LONG, day_name
+from prepkit.functions.columns import DAY_NAMES, DAY_NAMES_LONG, day_name, fixed6
 from prepkit.operators import features as feat
 from prepkit.operators import ordering
 from prepkit.operators import sourcetext as st
@@ -25,6 +25,13 @@ def test_distance_example(spark):
     assert (round(row[0], 6), round(row[1], 6), round(row[2], 6)) == (0.040605, 0.10197, 0.109757)
 
 
+def test_six_decimals_of_any_double(spark):
+    values = [-73.885262, 40.7730085, 1e-6, 4e-7, -4e-7, 0.0, -0.0, 99999999.9999999, 1e8, -1.5e20, float("inf"), float("nan"), None]
+    got = spark.createDataFrame([(v,) for v in values], "x double").select(fixed6(F.col("x"))).collect()
+    assert [r[0] for r in got] == ["-73.885262", "40.773009", "0.000001", "0.000000", "-0.000000", "0.000000", "-0.000000",
+                                   "100000000.000000", "100000000.000000", "-150000000000000000000.000000", "Infinity", "NaN", ""]
+
+
 def test_bucket_examples(spark):
     df = spark.createDataFrame([(v,) for v in (31.9, 32.0, 40.99, 41.0, 50.0, None, float("nan"))], "x double")
     got = [r[0] for r in df.select(feat.bucket(F.col("x"), feat.HOUSING_LAT_BOUNDARIES)).collect()]
