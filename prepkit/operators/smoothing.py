smoothed_line_model: split each line once, not once per token

Symptom: counting trigrams took about half of the job's CPU time, and the time grew with the square of a line's length.
Evidence: the lambda that listed a line's trigrams held the whole expression that splits and joins its texts, so Spark ran it again for each token; that stage took 22 s of JVM CPU for 144,288 pairs.
Fix: build the token sequence in a projection of its own and list the trigrams by zipping three slices of it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1008 -> 693 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 830 -> 830 MB; at 6 GB of input CPU 3562 -> 2317 s, shuffle 5.90 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 106 -> 75 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1309 -> 752 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 830 -> 830 MB.

@@ -21,8 +21,12 @@ TABLES = ("trigrams", "pairs", "bigrams", "words", "tokens")
 
 def trigrams(sequence: Column) -> Column:
     """Array of (before, context, token) structs of three adjacent elements."""
-    return F.transform(F.sequence(F.lit(1), F.size(sequence) - 2),
-                       lambda i: F.struct(*(F.element_at(sequence, i + n).alias(name) for n, name in enumerate(("before", "context", "token")))))
+    return F.arrays_zip(*(F.slice(sequence, start, F.size(sequence) - 2).alias(name) for start, name in enumerate(("before", "context", "token"), 1)))
+
+
+def sequences(lines: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and each pair's token ``sequence``, built once per line and not again for each of its tokens."""
+    return lines.select(*keep, pair_sequence(F.col("inputs"), F.col("targets")).alias("sequence"))
 
 
 @dataclass
@@ -52,10 +56,9 @@ class SmoothedModel:
         def contexts(table: DataFrame, *key: str) -> DataFrame:
             return table.groupBy(*key).agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
 
-        sequence = pair_sequence(F.col("inputs"), F.col("targets"))
-        three = saved("trigrams", lines.select(F.explode(trigrams(sequence)).alias("g")).groupBy("g.before", "g.context", "g.token").agg(F.count("*").alias("n")))
+        three = saved("trigrams", sequences(lines).select(F.explode(trigrams(F.col("sequence"))).alias("g")).groupBy("g.before", "g.context", "g.token").agg(F.count("*").alias("n")))
         # Every pair of adjacent tokens ends a trigram, but for the first two of a line.
-        first = lines.select(F.element_at(sequence, 1).alias("context"), F.element_at(sequence, 2).alias("token")).distinct()
+        first = sequences(lines).select(*(F.element_at("sequence", F.lit(i)).alias(name) for i, name in enumerate(("context", "token"), 1))).distinct()
         two = saved("bigrams", three.groupBy("context", "token").agg(F.count("*").alias("n")))
         tokens = two.select("context", "token").unionByName(first).distinct().groupBy("token").agg(F.count("*").alias("n"))
         return SmoothedModel(three, saved("pairs", contexts(three, "before", "context")), two, saved("words", contexts(two, "context")), saved("tokens", tokens))
@@ -85,9 +88,9 @@ class SmoothedModel:
 
     def score(self, lines: DataFrame) -> DataFrame:
         """(book_id, line_no, positions, log_prob): natural log-probability of each pair's target words and end mark."""
-        sequence = pair_sequence(F.col("inputs"), F.col("targets"))
+        sequence = F.col("sequence")
         scored = F.slice(trigrams(sequence), F.array_position(sequence, F.lit("<sep>")).cast("int") - 1, F.size(sequence))
-        places = lines.select("book_id", "line_no", F.explode(scored).alias("g")).select("book_id", "line_no", "g.*")
+        places = sequences(lines, "book_id", "line_no").select("book_id", "line_no", F.explode(scored).alias("g")).select("book_id", "line_no", "g.*")
         probabilities = self.log_probabilities(places.select("before", "context", "token").distinct())
         return places.join(probabilities, ["before", "context", "token"]).groupBy("book_id", "line_no").agg(
             F.count("*").cast("int").alias("positions"), F.sum("log_prob").alias("log_prob"))

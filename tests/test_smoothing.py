@@ -71,6 +71,24 @@ def test_probabilities_sum_to_one(spark, tmp_path):
     assert len(sums) == 4 and all(r.p == pytest.approx(1) for r in sums)
 
 
+def test_odd_lines_are_counted_like_any_other(spark, tmp_path):
+    # Lines made up for the test: missing and empty texts, a repeated pair, and tokens that look like marks.
+    rows = [(None, "a b"), ("a", None), ("", ""), ("a  b ", "c"), ("a  b ", "c"), ("<s> a", "<sep> </s>")]
+    pairs = spark.createDataFrame([(1, i, *r) for i, r in enumerate(rows)], "book_id bigint, line_no int, inputs string, targets string")
+    plain = Plain([{"inputs": i or "", "targets": t or ""} for i, t in rows])
+    model = SmoothedModel.fit(pairs, str(tmp_path / "m"))
+    assert {(r.before, r.context, r.token): r.n for r in model.trigrams.collect()} == plain.c
+    assert {r.token: r.n for r in model.tokens.collect()} == plain.a1
+    assert {r.line_no: r.positions for r in model.score(pairs).collect()} == {0: 3, 1: 1, 2: 1, 3: 2, 4: 2, 5: 3}
+
+
+def test_a_line_is_split_once_for_all_its_tokens(spark, tmp_path):
+    pairs = spark.createDataFrame([(1, 1, "a b", "c")], "book_id bigint, line_no int, inputs string, targets string")
+    plan = SmoothedModel.fit(pairs, str(tmp_path / "m")).score(pairs)._jdf.queryExecution().optimizedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert len(generators) == 2 and not any("split(" in line for line in generators)
+
+
 def test_likelier_than_the_bigram_model(spark, sf0001):
     pairs = verse.line_pair_rows(spark, sf0001)
     trial = {"smoothing": 0.1, "unigram_weight": 0.2, "min_count": 1, "order": 2}
