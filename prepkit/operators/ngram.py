score_held_out_lines: count word pairs once and rank without another shuffle

Symptom: the job wrote ten times its input to shuffles, mostly copies of the word-pair table.
Evidence: the filter on <sep> before ranking was pushed into one of the two uses of the counts, so Spark could not share their shuffle and counted all pairs twice (15 MB each); turning positions into ranks shuffled the whole table by context once more.
Fix: sort <sep> last and drop it after ranking, and subtract a context's first position only for the words that are looked up, in the join that already fetched its best word.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1315 -> 640 s, shuffle 0.65 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4238 -> 1546 s, shuffle 2.80 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 84 -> 73 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 1234 -> 570 s, shuffle 0.65 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -65,15 +65,19 @@ def linked_table(pairs: DataFrame) -> DataFrame:
     return with_shares(firsts.groupBy("context", "token").agg(F.count(F.lit(1)).alias("n")))
 
 
-def ranked_tokens(table: DataFrame) -> DataFrame:
-    """context, token, rank, prob: the tokens that can follow each context in a line, most frequent first.
+def ranked_tokens(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tokens that can follow each context in a line, most frequent first, and where each context's tokens begin.
 
-    Ties go to the smaller token.  Ranks come from global positions, so a context that
-    nearly every word follows is still sorted by many tasks.
+    The first table has context, token, position and prob, the second context, first and best:
+    the position and token ranked 1.  A token's rank is ``position - first + 1``; ties go to the
+    smaller token.  Positions are global, so a context that nearly every word follows is still
+    sorted by many tasks, and the table isn't shuffled again to turn them into ranks.
     """
-    placed = with_position(table.filter(F.col("token") != SEP), [F.col("context"), F.col("n").desc(), F.col("token")], "place")
-    first = placed.groupBy("context").agg(F.min("place").alias("first"))
-    return placed.join(first, "context").select("context", "token", (F.col("place") - F.col("first") + 1).cast("int").alias("rank"), "prob")
+    # <sep> is sorted last and dropped afterwards: a filter on ``table`` would reach only one of the two
+    # uses of its counts, and Spark would then count all pairs of words twice.
+    order = [F.col("context"), F.col("token") == SEP, F.col("n").desc(), F.col("token")]
+    placed = with_position(table, order).filter(F.col("token") != SEP).select("context", "token", "position", "prob")
+    return placed, placed.groupBy("context").agg(F.min("position").alias("first"), F.min_by("token", "position").alias("best"))
 
 
 def score_targets(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -85,10 +89,10 @@ def score_targets(pairs: DataFrame, table: DataFrame) -> DataFrame:
     grams = adjacent(F.concat(F.array(F.lit(SEP)), words(F.col("targets")), F.array(F.lit(END))))
     places = pairs.select("book_id", "line_no", F.posexplode(grams).alias("place", "g")).select(
         "book_id", "line_no", "place", "g.context", "g.token")
-    ranked = cut_lineage(ranked_tokens(table))
-    best = ranked.filter(F.col("rank") == 1).select("context", F.col("token").alias("best"))
-    scored = places.join(ranked, ["context", "token"], "left").join(best, "context", "left")
-    line = F.array_sort(F.collect_list(F.struct("place", "token", "best", "rank", F.coalesce("prob", F.lit(0.0)).alias("prob"))))
+    tokens, contexts = ranked_tokens(table)
+    scored = places.join(tokens, ["context", "token"], "left").join(contexts, "context", "left")
+    rank = (F.col("position") - F.col("first") + 1).cast("int").alias("rank")
+    line = F.array_sort(F.collect_list(F.struct("place", "token", "best", rank, F.coalesce("prob", F.lit(0.0)).alias("prob"))))
     return scored.groupBy("book_id", "line_no").agg(line.alias("line")).select(
         "book_id", "line_no", F.col("line.token").alias("target_tokens"), F.col("line.best").alias("predicted_tokens"),
         F.col("line.rank").alias("target_rank"), F.col("line.prob").alias("target_prob"))

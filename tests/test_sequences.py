@@ -119,3 +119,31 @@ def test_characters_that_the_vocabulary_lacks(spark):
     got = {r.id: r.t_ids for r in sw.encode_texts(rows, ["id"], ["t"], tokens).collect()}
     assert got[1] == [5, 6 + ord("é"), 2, 6 + ord("ñ"), 4, 2, 1] and got[2] == got[3] == [1]
     assert sw.decode(got[1], tokens) == "abé ñb"
+
+
+def odd_pairs(spark):
+    # Lines made up for the test: missing and empty texts, a repeated pair, ties, a last word that nothing but a mark follows.
+    rows = [(None, "a b"), ("a", None), ("", ""), ("a  b ", "b a"), ("a  b ", "b a"), ("a z", "c")]
+    return spark.createDataFrame([(1, i, *r) for i, r in enumerate(rows)], "book_id bigint, line_no int, inputs string, targets string")
+
+
+def test_odd_lines_are_scored_like_any_other(spark):
+    pairs = odd_pairs(spark)
+    held = pairs.select("book_id", "line_no", "inputs", "targets").union(spark.createDataFrame([(2, 0, "x", "z <sep> unseen b")], pairs.schema))
+    got = {(r.book_id, r.line_no): r for r in ngram.score_targets(held, ngram.bigram_table(pairs)).collect()}
+    assert len(got) == 7
+    assert got[1, 1][2:] == got[1, 2][2:] == (["</s>"], ["</s>"], [1], [2 / 6])
+    assert got[1, 0][2:] == (["a", "b", "</s>"], ["</s>", "b", "a"], [3, 1, 2], [1 / 6, 3 / 7, 1 / 5])
+    assert got[2, 0][2:] == (["z", "<sep>", "unseen", "b", "</s>"], ["</s>", None, "</s>", None, "a"], [None, None, None, None, 2], [0, 0, 0, 0, 1 / 5])
+
+
+def test_ranking_counts_word_pairs_once(spark, monkeypatch):
+    ranked, with_position = [], ngram.with_position
+    monkeypatch.setattr(ngram, "with_position", lambda table, *order: ranked.append(table) or with_position(table, *order))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows which shuffles are used twice
+    try:
+        ngram.ranked_tokens(ngram.bigram_table(odd_pairs(spark)))
+        plan = ranked[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("Generate explode") == 1 and "ReusedExchange" in plan
