score_held_out_lines: split each line once when counting word pairs

Symptom: after its shuffles were cut, more than half of the job's CPU time went into listing the adjacent words of training lines.
Evidence: the lambda that listed the pairs held the expression that splits and joins a line's texts, so Spark ran it twice for each word; that stage took 16 s of JVM CPU for 0.01 GB of books, and now takes 1 s.
Fix: build the token sequence in a projection of its own, as the smoothed model does, and list pairs by zipping two slices of it. fit_next_line_model, complete_lines and decode_prompts use the same table and profit too; they were not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1315 -> 640 s, shuffle 0.65 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4238 -> 1546 s, shuffle 2.80 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 84 -> 73 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 1234 -> 570 s, shuffle 0.65 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -34,17 +34,19 @@ def pair_sequence(inputs: Column, targets: Column) -> Column:
     return F.concat(F.array(F.lit(START)), words(inputs), F.array(F.lit(SEP)), words(targets), F.array(F.lit(END)))
 
 
+def sequences(lines: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and each pair's token ``sequence``, built once per line and not again for each of its tokens."""
+    return lines.select(*keep, pair_sequence(F.col("inputs"), F.col("targets")).alias("sequence"))
+
+
 def adjacent(seq: Column) -> Column:
     """Array of (context, token) structs of consecutive elements."""
-    return F.transform(F.sequence(F.lit(1), F.size(seq) - 1),
-                       lambda i: F.struct(F.element_at(seq, i).alias("context"),
-                                          F.element_at(seq, i + 1).alias("token")))
+    return F.arrays_zip(*(F.slice(seq, start, F.size(seq) - 1).alias(name) for start, name in enumerate(("context", "token"), 1)))
 
 
 def bigram_table(pairs: DataFrame) -> DataFrame:
     """context, token, n, prob over the word sequences of all pairs (repeats counted)."""
-    seq = pair_sequence(F.col("inputs"), F.col("targets"))
-    grams = pairs.select(F.explode(adjacent(seq)).alias("g")).select("g.context", "g.token")
+    grams = sequences(pairs).select(F.explode(adjacent(F.col("sequence"))).alias("g")).select("g.context", "g.token")
     return with_shares(grams.groupBy("context", "token").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.operators.ngram import pair_sequence
+from prepkit.operators.ngram import sequences
 
 DISCOUNT = 0.75
 TABLES = ("trigrams", "pairs", "bigrams", "words", "tokens")
@@ -24,11 +24,6 @@ def trigrams(sequence: Column) -> Column:
     return F.arrays_zip(*(F.slice(sequence, start, F.size(sequence) - 2).alias(name) for start, name in enumerate(("before", "context", "token"), 1)))
 
 
-def sequences(lines: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` and each pair's token ``sequence``, built once per line and not again for each of its tokens."""
-    return lines.select(*keep, pair_sequence(F.col("inputs"), F.col("targets")).alias("sequence"))
-
-
 @dataclass
 class SmoothedModel:
     """Counts of a fitted model, one table for each kind of context.

@@ -147,3 +147,9 @@ def test_ranking_counts_word_pairs_once(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert plan.count("Generate explode") == 1 and "ReusedExchange" in plan
+
+
+def test_a_line_is_split_once_for_all_its_word_pairs(spark):
+    plan = ngram.bigram_table(odd_pairs(spark))._jdf.queryExecution().optimizedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert generators and not any("split(" in line for line in generators)
